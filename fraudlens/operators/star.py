@@ -92,6 +92,8 @@ def fact_transaction(features: DataFrame, customers: DataFrame, merchants: DataF
     gives a null key, which the key checks count. The merchant dimension is
     bounded by the merchant pool, the customer dimension grows with the cards;
     the planner picks broadcast or shuffle for each from its measured size.
+    A measure too wide for its decimal becomes null, which the constraint
+    check reports, instead of failing the whole build.
     """
     require_columns(features, FACT_REQUIRED, "fact_transaction")
     cust = customers.select("cc_num_masked", "customer_key")
@@ -104,13 +106,13 @@ def fact_transaction(features: DataFrame, customers: DataFrame, merchants: DataF
         F.date_format("trans_date_trans_time", "yyyyMMdd").cast("int").alias("date_key"),
         C.alert_key("fraud_type", "is_fraud").alias("alert_key"),
         "trans_num",
-        F.col("amount_cad").cast("decimal(10,2)").alias("amount_cad"),
+        F.col("amount_cad").try_cast("decimal(10,2)").alias("amount_cad"),
         F.col("is_fraud").cast("int"),
-        F.col("fraud_score").cast("decimal(5,2)").alias("fraud_score"),
+        F.col("fraud_score").try_cast("decimal(5,2)").alias("fraud_score"),
         C.transaction_type("category").alias("transaction_type"),
         F.col("transaction_hour").cast("int"),
         F.col("is_weekend").cast("int"),
-        F.col("amount_zscore").cast("decimal(8,4)").alias("amount_zscore"),
+        F.col("amount_zscore").try_cast("decimal(8,4)").alias("amount_zscore"),
         F.localtimestamp().alias("created_at"),
         "risk_tier",
     )

@@ -91,6 +91,7 @@ class Star:
     """Finished tables of one pipeline run, read back from Parquet."""
 
     root: str
+    processed: DataFrame
     features: DataFrame
     dim_customer: DataFrame
     dim_merchant: DataFrame
@@ -112,10 +113,12 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_star(spark: SparkSession, feats: DataFrame, root: str) -> Star:
-    """Write the feature table, the four dimensions and the fact under ``root``."""
+def write_star(spark: SparkSession, processed: DataFrame, root: str) -> Star:
+    """Write the processed table, the feature table, the four dimensions and the fact under ``root``."""
     spark_read = spark.read.parquet
-    _write(feats, join_path(root, "features"))
+    _write(processed, join_path(root, "processed"))
+    p = spark_read(join_path(root, "processed"))
+    _write(risk_features(p), join_path(root, "features"))
     f = spark_read(join_path(root, "features"))
     _write(star.dim_customer(f), join_path(root, "dim_customer"))
     _write(star.dim_merchant(f), join_path(root, "dim_merchant"))
@@ -130,6 +133,7 @@ def write_star(spark: SparkSession, feats: DataFrame, root: str) -> Star:
     _write(star.fact_transaction(f, cust, merch), join_path(root, "fact_transaction"))
     return Star(
         root=root,
+        processed=p,
         features=f,
         dim_customer=cust,
         dim_merchant=merch,
@@ -153,7 +157,7 @@ def star_for(spark: SparkSession, data_dir: str) -> Star:
     if key not in _BUILT:
         tag = hashlib.md5(data_dir.encode()).hexdigest()[:10]
         root = new_work_dir(spark, f"star-{tag}")
-        _BUILT[key] = write_star(spark, engineer_risk_features(spark, data_dir), root)
+        _BUILT[key] = write_star(spark, prepare_transactions(spark, data_dir), root)
         log.info("star schema for %s written to %s", data_dir, root)
     return _BUILT[key]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
@@ -52,6 +53,8 @@ def _same(a, b, tol: float) -> bool:
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
+        if not (isinstance(a, datetime.datetime) and isinstance(b, datetime.datetime)):
+            return str(a)[:10] == str(b)[:10]
         return str(a)[:19] == str(b)[:19]
     return a == b
 
