@@ -2,13 +2,19 @@
 
 Every metric is one grouped aggregate over the scored rows followed by work
 on a small table: four counts for the confusion matrix, one row per distinct
-score for the curves (scores carry six decimals, so at most 1,000,001 rows),
-one row per threshold for the sweep. The scored rows are never sorted or
-collected.
+score for the curves (scores carry six decimals, so at most 1,000,001 rows
+per model), one row per threshold for the sweep. The scored rows are never
+sorted or collected.
+
+All functions take optional ``groups`` columns (for example
+``["model_version"]``) and then return one result per group, so several
+models are evaluated in the same passes instead of one query per model.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,11 +24,26 @@ POS = "is_fraud"
 SCORE = "fraud_prob"
 
 
-def confusion(df: DataFrame, threshold: float | Column = 0.5, label: str = POS, score: str = SCORE) -> DataFrame:
+def _g(groups: Sequence[str]) -> list[Column]:
+    return [F.col(g) for g in groups]
+
+
+_ALL = "__all"
+
+
+def _keyed(df: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Give an ungrouped table a constant group column so per-group joins always have a key."""
+    if groups:
+        return df, list(groups)
+    return df.withColumn(_ALL, F.lit(0)), [_ALL]
+
+
+def confusion(df: DataFrame, threshold: float | Column = 0.5, label: str = POS, score: str = SCORE, groups: Sequence[str] = ()) -> DataFrame:
+    """TN, FP, FN, TP per group. ``threshold`` may be a column (for a per-group threshold)."""
     t = threshold if isinstance(threshold, Column) else F.lit(threshold)
     pred = F.col(score) >= t
     y = F.col(label) == 1
-    return df.agg(
+    return df.groupBy(*_g(groups)).agg(
         F.count_if(~pred & ~y).alias("tn"),
         F.count_if(pred & ~y).alias("fp"),
         F.count_if(~pred & y).alias("fn"),
@@ -42,10 +63,11 @@ def f2_col(tp: Column, fp: Column, fn: Column) -> Column:
     return safe_div(tp * 5, tp * 5 + fn * 4 + fp)
 
 
-def prf(counts: DataFrame) -> DataFrame:
+def prf(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     return counts.select(
-        precision_col(tp, fp).alias("precision"), recall_col(tp, fn).alias("recall"), f2_col(tp, fp, fn).alias("f2")
+        *groups,
+        precision_col(tp, fp).alias("precision"), recall_col(tp, fn).alias("recall"), f2_col(tp, fp, fn).alias("f2"),
     )
 
 
@@ -59,6 +81,7 @@ def classification_report(counts: DataFrame) -> DataFrame:
     f1_0 = safe_div(p0 * r0 * 2, p0 + r0)
     s1, s0 = tp + fn, tn + fp
     w1, w0 = safe_div(s1, total), safe_div(s0, total)
+
     def row(label, p, r, f1, support):
         return F.struct(
             F.lit(label).alias("label"), p.cast("double").alias("precision"), r.cast("double").alias("recall"),
@@ -76,69 +99,62 @@ def classification_report(counts: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
-def score_points(df: DataFrame, label: str = POS, score: str = SCORE) -> DataFrame:
-    """One row per distinct score: rows and positives at that score, and cumulative counts.
+def score_points(df: DataFrame, label: str = POS, score: str = SCORE, groups: Sequence[str] = ()) -> DataFrame:
+    """One row per group and distinct score, with cumulative counts and the group's totals.
 
-    ``tp``/``alerts`` count rows with a score at or above the point; ``neg_below``
-    counts negatives strictly below it.
+    ``alerts``/``tp`` count rows scored at or above the point; ``neg_below``
+    counts negatives strictly below it; ``rows``/``positives`` are group totals.
     """
-    per = df.groupBy(F.col(score).alias("threshold")).agg(
+    per = df.groupBy(*_g(groups), F.col(score).alias("threshold")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("pos")
     )
-    # One row per distinct six-decimal score: a bounded table.
-    down = Window.orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    up_before = Window.orderBy(F.asc("threshold")).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per distinct six-decimal score and group: a bounded table.
+    part = Window.partitionBy(*_g(groups))
+    down = part.orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    up_before = part.orderBy(F.asc("threshold")).rowsBetween(Window.unboundedPreceding, -1)
     return per.select(
+        *groups,
         "threshold",
         "n",
         "pos",
         F.sum("n").over(down).alias("alerts"),
         F.sum("pos").over(down).alias("tp"),
         F.coalesce(F.sum(F.col("n") - F.col("pos")).over(up_before), F.lit(0)).alias("neg_below"),
+        F.sum("n").over(part).alias("rows"),
+        F.sum("pos").over(part).alias("positives"),
     )
 
 
-def class_totals(df: DataFrame, label: str = POS) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == 1).alias("positives"))
-
-
-def pr_curve(df: DataFrame, label: str = POS, score: str = SCORE) -> DataFrame:
-    pts = score_points(df, label, score)
-    totals = class_totals(df, label)
-    positives = totals.select("positives").scalar()
-    rows = totals.select("rows").scalar()
+def pr_curve(df: DataFrame, label: str = POS, score: str = SCORE, groups: Sequence[str] = ()) -> DataFrame:
+    pts = score_points(df, label, score, groups)
     return pts.select(
+        *groups,
         "threshold",
         safe_div(F.col("tp"), F.col("alerts")).alias("precision"),
-        safe_div(F.col("tp"), positives).alias("recall"),
+        safe_div(F.col("tp"), F.col("positives")).alias("recall"),
         F.col("alerts").cast("bigint"),
-        safe_div(positives, rows, None).alias("no_skill"),
-    ).orderBy("threshold")
+        safe_div(F.col("positives"), F.col("rows"), None).alias("no_skill"),
+    ).orderBy(*groups, "threshold")
 
 
-def average_precision(df: DataFrame, label: str = POS, score: str = SCORE) -> DataFrame:
-    """Step-wise average precision (not a trapezoidal area) and prevalence."""
-    pts = score_points(df, label, score)
-    totals = class_totals(df, label)
-    positives = totals.select("positives").scalar()
-    rows = totals.select("rows").scalar()
+def average_precision(df: DataFrame, label: str = POS, score: str = SCORE, groups: Sequence[str] = ()) -> DataFrame:
+    """Step-wise average precision (not a trapezoidal area) and prevalence per group."""
+    pts = score_points(df, label, score, groups)
     # Recall rises by pos / P at each point; precision at the point is tp / alerts.
-    contrib = F.col("pos") / positives * (F.col("tp") / F.col("alerts"))
-    ap = pts.agg(F.sum(contrib).alias("ap")).select("ap").scalar()
-    return totals.select(
-        F.when(F.col("positives") > 0, ap).alias("average_precision"),
-        safe_div(F.col("positives"), F.col("rows"), None).alias("prevalence"),
-    ).select("average_precision", "prevalence")
+    contrib = safe_div(F.col("pos"), F.col("positives"), None) * (F.col("tp") / F.col("alerts"))
+    return pts.groupBy(*_g(groups)).agg(
+        F.when(F.max("positives") > 0, F.sum(contrib)).alias("average_precision"),
+        safe_div(F.max("positives"), F.max("rows"), None).alias("prevalence"),
+    )
 
 
-def roc_auc(df: DataFrame, label: str = POS, score: str = SCORE) -> DataFrame:
-    """Share of (positive, negative) pairs ranked correctly, ties counting half."""
-    pts = score_points(df, label, score)
+def roc_auc(df: DataFrame, label: str = POS, score: str = SCORE, groups: Sequence[str] = ()) -> DataFrame:
+    """Share of (positive, negative) pairs ranked correctly, ties counting half, per group."""
+    pts = score_points(df, label, score, groups)
     neg_here = F.col("n") - F.col("pos")
-    wins = pts.agg(F.sum(F.col("pos") * (F.col("neg_below") + neg_here * 0.5)).alias("w"))
-    totals = class_totals(df, label)
-    pairs = (F.col("positives") * (F.col("rows") - F.col("positives"))).cast("double")
-    return totals.select(F.when(pairs > 0, wins.select("w").scalar() / pairs).alias("roc_auc"))
+    pairs = (F.max("positives") * (F.max("rows") - F.max("positives"))).cast("double")
+    wins = F.sum(F.col("pos") * (F.col("neg_below") + neg_here * 0.5))
+    return pts.groupBy(*_g(groups)).agg(F.when(pairs > 0, wins / pairs).alias("roc_auc"))
 
 
 def threshold_grid(spark: SparkSession, start_milli: int = 10, step_milli: int = 5, count: int = 178) -> DataFrame:
@@ -159,43 +175,62 @@ def grid_bucket(score: Column, start_milli: int = 10, step_milli: int = 5, count
     return F.least(F.greatest(i1, F.lit(-1)), F.lit(count - 1))
 
 
-def threshold_sweep(spark: SparkSession, df: DataFrame, label: str = POS, score: str = SCORE) -> DataFrame:
+def threshold_sweep(spark: SparkSession, df: DataFrame, label: str = POS, score: str = SCORE, groups: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F2 and alerts at every grid threshold; each score is bucketed once."""
-    per = df.groupBy(grid_bucket(F.col(score)).alias("i")).agg(
+    out_groups = list(groups)
+    df, keys = _keyed(df, groups)
+    per = df.groupBy(*_g(keys), grid_bucket(F.col(score)).alias("i")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("pos")
     )
-    positives = class_totals(df, label).select("positives").scalar()
-    grid = threshold_grid(spark)
-    # Grid rows are few (178); the window runs over that small table.
-    down = Window.orderBy(F.desc("i")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # 178 grid rows per group, generated from the group keys alone.
+    grid = per.select(*keys).distinct().select(*keys, F.explode(F.sequence(F.lit(0), F.lit(177))).alias("i"))
+    grid = grid.withColumn("threshold", (F.lit(10) + F.col("i") * 5) / F.lit(1000.0))
+    part = Window.partitionBy(*_g(keys))
+    down = part.orderBy(F.desc("i")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Scores below the grid (bucket -1) count only towards the group's positives.
+    totals = per.groupBy(*_g(keys)).agg(F.sum("pos").alias("positives"))
     cum = (
-        grid.join(per, "i", "left")
-        .select("i", "threshold", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("pos", F.lit(0)).alias("pos"))
-        .select(
-            "i", "threshold",
-            F.sum("n").over(down).alias("alerts"), F.sum("pos").over(down).alias("tp"),
-        )
+        grid.join(per, [*keys, "i"], "left")
+        .select(*keys, "i", "threshold", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("pos", F.lit(0)).alias("pos"))
+        .select(*keys, "i", "threshold", F.sum("n").over(down).alias("alerts"), F.sum("pos").over(down).alias("tp"))
+        .join(totals, keys, "inner")
     )
     tp, alerts = F.col("tp"), F.col("alerts")
-    fp, fn = alerts - tp, positives - tp
+    fp, fn = alerts - tp, F.col("positives") - tp
     return cum.select(
+        *out_groups,
         "threshold",
         precision_col(tp, fp).alias("precision"),
         recall_col(tp, fn).alias("recall"),
         f2_col(tp, fp, fn).alias("f2"),
         alerts.cast("bigint").alias("alerts"),
-    ).orderBy("threshold")
+    ).orderBy(*out_groups, "threshold")
+
 
+def best_threshold(sweep: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Per group, the lowest threshold with the highest F2."""
+    if not groups:
+        return sweep.orderBy(F.desc("f2"), F.asc("threshold")).limit(1)
+    w = Window.partitionBy(*_g(groups)).orderBy(F.desc("f2"), F.asc("threshold"))
+    return sweep.withColumn("__r", F.row_number().over(w)).filter("__r = 1").drop("__r")
 
-def best_threshold(sweep: DataFrame) -> DataFrame:
-    return sweep.orderBy(F.desc("f2"), F.asc("threshold")).limit(1)
 
+def business_cost(
+    df: DataFrame,
+    threshold: float | Column = 0.5,
+    false_alert_cost: float = 25.0,
+    amount: str = "amount_cad",
+    groups: Sequence[str] = (),
+) -> DataFrame:
+    """Cost of missed frauds (``fn * A``) and false alerts, saving (``tp * A``) and net benefit.
 
-def business_cost(df: DataFrame, threshold: float | Column = 0.5, false_alert_cost: float = 25.0, amount: str = "amount_cad") -> DataFrame:
+    ``A`` is the mean amount of the fraud rows. ``threshold`` may be a column.
+    """
     t = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
     pred = F.col(SCORE) >= t
     y = F.col(POS) == 1
-    agg = df.agg(
+    agg = df.groupBy(*_g(groups)).agg(
+        F.max(t).cast("double").alias("threshold"),
         F.count_if(pred & ~y).alias("fp"),
         F.count_if(~pred & y).alias("fn"),
         F.count_if(pred & y).alias("tp"),
@@ -206,7 +241,8 @@ def business_cost(df: DataFrame, threshold: float | Column = 0.5, false_alert_co
     false_alerts = F.col("fp") * F.lit(false_alert_cost)
     saving = F.col("tp") * a
     return agg.select(
-        t.cast("double").alias("threshold"),
+        *groups,
+        "threshold",
         F.col("A").alias("mean_fraud_amount"),
         missed.alias("missed_cost"),
         false_alerts.alias("false_alert_cost"),

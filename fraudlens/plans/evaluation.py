@@ -14,7 +14,7 @@ from fraudlens.functions import lookups as L
 from fraudlens.functions.expr import np_round
 from fraudlens.operators import metrics as M
 from fraudlens.operators.scores import kept_labels, scored_set
-from fraudlens.session import configure
+from fraudlens.session import checkpoint_root, configure
 from fraudlens.sources import tables
 
 
@@ -71,39 +71,44 @@ def business_cost(
     return M.business_cost(scored(spark, data_dir, version), threshold, false_alert_cost)
 
 
-def _setting_row(df: DataFrame, threshold, setting: str, false_alert_cost: float) -> DataFrame:
-    counts = M.confusion(df, threshold)
-    cost = M.business_cost(df, threshold, false_alert_cost)
-    t = threshold if not isinstance(threshold, (int, float)) else F.lit(float(threshold))
-    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    return counts.select(
-        F.lit(setting).alias("setting"),
-        t.cast("double").alias("threshold"),
-        M.precision_col(tp, fp).alias("precision"),
-        M.recall_col(tp, fn).alias("recall"),
-        M.f2_col(tp, fp, fn).alias("f2"),
-        tp.cast("bigint").alias("tp"),
-        fp.cast("bigint").alias("fp"),
-        fn.cast("bigint").alias("fn"),
-        cost.select("net_benefit").scalar().alias("net_benefit"),
-    )
-
-
-def threshold_comparison_of(spark: SparkSession, df: DataFrame, false_alert_cost: float = 25.0) -> DataFrame:
-    tuned_t = M.best_threshold(M.threshold_sweep(spark, df)).select("threshold").scalar()
-    default = _setting_row(df, 0.5, "default", false_alert_cost)
-    tuned = _setting_row(df, tuned_t, "tuned", false_alert_cost)
-    tuned = tuned.select(
-        *tuned.columns,
-        *[(F.col(c) - default.select(c).scalar()).alias(f"delta_{c}") for c in ("tp", "fp", "fn", "net_benefit")],
-    )
-    nulls = [F.lit(None).cast(t).alias(n) for n, t in (("delta_tp", "bigint"), ("delta_fp", "bigint"), ("delta_fn", "bigint"), ("delta_net_benefit", "double"))]
-    return default.select("*", *nulls).unionByName(tuned)
+def threshold_comparison_of(df: DataFrame, false_alert_cost: float = 25.0) -> DataFrame:
+    """Two rows, default (0.50) and tuned (F2-best), from one pass over the scored rows."""
+    tuned_t = M.best_threshold(M.threshold_sweep(df.sparkSession, df)).select("threshold").scalar()
+    y = F.col("is_fraud") == 1
+    p = F.col("fraud_prob")
+    aggs = [F.avg(F.when(y, F.col("amount_cad"))).alias("A")]
+    for name, t in (("d", F.lit(0.5)), ("t", tuned_t)):
+        aggs += [
+            F.count_if((p >= t) & y).alias(f"{name}_tp"),
+            F.count_if((p >= t) & ~y).alias(f"{name}_fp"),
+            F.count_if((p < t) & y).alias(f"{name}_fn"),
+        ]
+    c = df.agg(*aggs, tuned_t.alias("t_threshold"))
+    a = F.coalesce(F.col("A"), F.lit(0.0))
+
+    def setting(name: str, label: str, threshold: F.Column, deltas: bool) -> F.Column:
+        tp, fp, fn = F.col(f"{name}_tp"), F.col(f"{name}_fp"), F.col(f"{name}_fn")
+        net = tp * a - fn * a - fp * F.lit(false_alert_cost)
+        d_net = F.col("d_tp") * a - F.col("d_fn") * a - F.col("d_fp") * F.lit(false_alert_cost)
+        none_l, none_d = F.lit(None).cast("bigint"), F.lit(None).cast("double")
+        return F.struct(
+            F.lit(label).alias("setting"), threshold.cast("double").alias("threshold"),
+            M.precision_col(tp, fp).alias("precision"), M.recall_col(tp, fn).alias("recall"), M.f2_col(tp, fp, fn).alias("f2"),
+            tp.cast("bigint").alias("tp"), fp.cast("bigint").alias("fp"), fn.cast("bigint").alias("fn"),
+            net.cast("double").alias("net_benefit"),
+            (tp - F.col("d_tp")).cast("bigint").alias("delta_tp") if deltas else none_l.alias("delta_tp"),
+            (fp - F.col("d_fp")).cast("bigint").alias("delta_fp") if deltas else none_l.alias("delta_fp"),
+            (fn - F.col("d_fn")).cast("bigint").alias("delta_fn") if deltas else none_l.alias("delta_fn"),
+            (net - d_net).cast("double").alias("delta_net_benefit") if deltas else none_d.alias("delta_net_benefit"),
+        )
+
+    rows = F.array(setting("d", "default", F.lit(0.5), False), setting("t", "tuned", F.col("t_threshold"), True))
+    return c.select(F.inline(rows))
 
 
 def threshold_comparison(spark: SparkSession, data_dir: str, version: str = L.DEFAULT_MODEL_VERSION, false_alert_cost: float = 25.0) -> DataFrame:
     """Default 0.50 against the F2-best threshold: metrics, errors and net benefit."""
-    return threshold_comparison_of(spark, scored(spark, data_dir, version), false_alert_cost)
+    return threshold_comparison_of(scored(spark, data_dir, version), false_alert_cost)
 
 
 def probability_histogram(spark: SparkSession, data_dir: str, version: str = L.DEFAULT_MODEL_VERSION, bins: int = 60) -> DataFrame:
@@ -113,7 +118,11 @@ def probability_histogram(spark: SparkSession, data_dir: str, version: str = L.D
 
 def common_scored(spark: SparkSession, data_dir: str, versions: list[str] = L.MODEL_VERSIONS) -> DataFrame:
     """Long form ``model_version, trans_num, is_fraud, fraud_prob, amount_cad`` restricted to
-    transactions scored by every version."""
+    transactions scored by every version, written to the checkpoint folder.
+
+    Several metrics read this set; the reliable checkpoint cuts the lineage so
+    each reads finished files instead of re-planning the joins.
+    """
     configure(spark)
     labels = kept_labels(tables.card_txns(spark, data_dir))
     scores = tables.model_scores(spark, data_dir)
@@ -122,31 +131,32 @@ def common_scored(spark: SparkSession, data_dir: str, versions: list[str] = L.MO
     for p in parts[1:]:
         long = long.unionByName(p)
     common = long.groupBy("trans_num").agg(F.count_distinct("model_version").alias("k")).filter(F.col("k") == len(versions))
-    return long.join(common.select("trans_num"), "trans_num", "left_semi")
+    checkpoint_root(spark)
+    return long.join(common.select("trans_num"), "trans_num", "left_semi").checkpoint()
 
 
-def _version_metrics(long: DataFrame, version: str, order: int) -> DataFrame:
-    df = long.filter(F.col("model_version") == version)
-    counts = M.confusion(df, 0.5)
-    ap = M.average_precision(df).select("average_precision").scalar()
-    auc = M.roc_auc(df).select("roc_auc").scalar()
+GROUP = ["model_version"]
+
+
+def version_order(versions: list[str]) -> F.Column:
+    return F.array_position(F.array(*[F.lit(v) for v in versions]), F.col("model_version")) - 1
+
+
+def model_comparison_of(long: DataFrame, versions: list[str] = L.MODEL_VERSIONS) -> DataFrame:
+    """Per version: PR-AUC, ROC-AUC, F2, precision and recall (4 dp), the winner and its gain."""
+    counts = M.confusion(long, 0.5, groups=GROUP)
+    ap = M.average_precision(long, groups=GROUP).select("model_version", "average_precision")
+    auc = M.roc_auc(long, groups=GROUP)
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    return counts.select(
-        F.lit(version).alias("model_version"),
-        F.lit(order).alias("order"),
-        np_round(ap, 4).alias("pr_auc"),
-        np_round(auc, 4).alias("roc_auc"),
+    per = counts.join(ap, GROUP).join(auc, GROUP).select(
+        "model_version",
+        version_order(versions).alias("order"),
+        np_round("average_precision", 4).alias("pr_auc"),
+        np_round("roc_auc", 4).alias("roc_auc"),
         np_round(M.f2_col(tp, fp, fn), 4).alias("f2_score"),
         np_round(M.precision_col(tp, fp), 4).alias("precision"),
         np_round(M.recall_col(tp, fn), 4).alias("recall"),
     )
-
-
-def model_comparison_of(long: DataFrame, versions: list[str] = L.MODEL_VERSIONS) -> DataFrame:
-    per = None
-    for i, v in enumerate(versions):
-        m = _version_metrics(long, v, i)
-        per = m if per is None else per.unionByName(m)
     # One row per version: the windows below rank versions, not transactions.
     w = Window.partitionBy()
     ranked = per.withColumn("best", F.max("pr_auc").over(w)).withColumn(
@@ -166,26 +176,31 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_comparison_of(common_scored(spark, data_dir))
 
 
-def champion_model_selection(spark: SparkSession, data_dir: str, false_alert_cost: float = 25.0) -> DataFrame:
-    """Winner by PR-AUC, its F2-best threshold, and the deployed threshold by net benefit."""
-    long = common_scored(spark, data_dir)
-    comp = model_comparison_of(long)
+def champion_of(long: DataFrame, false_alert_cost: float = 25.0, versions: list[str] = L.MODEL_VERSIONS) -> DataFrame:
+    comp = model_comparison_of(long, versions)
     winner = comp.filter(F.col("is_winner") == 1).select("model_version", "pr_auc")
-    winner_version = winner.select("model_version").scalar()
-    df = long.filter(F.col("model_version") == winner_version)
-    best_t = M.best_threshold(M.threshold_sweep(spark, df)).select("threshold").scalar()
-    nb_default = M.business_cost(df, 0.5, false_alert_cost).select("net_benefit").scalar()
-    nb_tuned = M.business_cost(df, best_t, false_alert_cost).select("net_benefit").scalar()
-    return winner.select(
+    rows = long.join(F.broadcast(winner.select("model_version")), GROUP, "left_semi")
+    best = M.best_threshold(M.threshold_sweep(long.sparkSession, rows, groups=GROUP), GROUP).select(
+        "model_version", F.col("threshold").alias("best_t")
+    )
+    with_t = rows.join(F.broadcast(best), GROUP, "inner")
+    nb_default = M.business_cost(with_t, 0.5, false_alert_cost, groups=GROUP).select("model_version", F.col("net_benefit").alias("nb_d"))
+    nb_tuned = M.business_cost(with_t, F.col("best_t"), false_alert_cost, groups=GROUP).select("model_version", F.col("net_benefit").alias("nb_t"))
+    return winner.join(best, GROUP).join(nb_default, GROUP).join(nb_tuned, GROUP).select(
         F.col("model_version").alias("winner_version"),
         "pr_auc",
-        best_t.alias("best_threshold_f2"),
-        nb_default.alias("net_benefit_default"),
-        nb_tuned.alias("net_benefit_tuned"),
-        F.when(nb_tuned > nb_default, best_t).otherwise(F.lit(0.5)).alias("final_threshold"),
+        F.col("best_t").alias("best_threshold_f2"),
+        F.col("nb_d").alias("net_benefit_default"),
+        F.col("nb_t").alias("net_benefit_tuned"),
+        F.when(F.col("nb_t") > F.col("nb_d"), F.col("best_t")).otherwise(F.lit(0.5)).alias("final_threshold"),
     )
 
 
+def champion_model_selection(spark: SparkSession, data_dir: str, false_alert_cost: float = 25.0) -> DataFrame:
+    """Winner by PR-AUC, its F2-best threshold, and the deployed threshold by net benefit."""
+    return champion_of(common_scored(spark, data_dir), false_alert_cost)
+
+
 # DuckDB statements over the raw tables for the fixed evaluation results of
 # the default version, written as brute force (one comparison per threshold).
 SCORED_SET_SQL = r"""

@@ -206,3 +206,13 @@ card_first AS (
     FROM txn GROUP BY cc_num
 )
 """
+
+
+def dim_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension: one row per pseudonymised card, attributes of its first transaction."""
+    return star_for(spark, data_dir).dim_customer
+
+
+def dim_merchant_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant dimension: one row per substituted merchant name with a high-risk flag."""
+    return star_for(spark, data_dir).dim_merchant
