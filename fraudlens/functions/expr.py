@@ -86,19 +86,19 @@ def bucketize(
     return expr.otherwise(F.lit(default))
 
 
-def keyed_hash32(key: str | Column, salt: str) -> Column:
-    """Repeatable 32-bit draw from ``md5('<salt>:<key>')`` (its first 8 hex digits)."""
-    text = F.concat(F.lit(f"{salt}:"), col_of(key).cast("string"))
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+def keyed_hash64(key: str | Column, salt: str) -> Column:
+    """Repeatable 64-bit hash of a key under a salt (``xxhash64``, computed in the JVM)."""
+    return F.xxhash64(F.lit(salt), col_of(key))
 
 
 def keyed_uniform(key: str | Column, salt: str) -> Column:
     """Repeatable uniform draw in ``[0, 1)`` keyed on a value and a salt.
 
-    Unlike ``rand(seed)`` the draw depends only on the key, so it is the same
+    The top 53 bits of a salted 64-bit hash, scaled to ``[0, 1)``. Unlike
+    ``rand(seed)`` the draw depends only on the key, so it is the same
     whatever the partitioning, the executor count or a task retry.
     """
-    return keyed_hash32(key, salt).cast("double") / F.lit(float(2**32))
+    return F.shiftrightunsigned(keyed_hash64(key, salt), 11).cast("double") / F.lit(float(2**53))
 
 
 def keyed_pick(key: str | Column, salt: str, n: str | Column) -> Column:

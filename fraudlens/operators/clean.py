@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions import columns as C
-from fraudlens.operators.indexing import dense_index, row_id_bucket
+from fraudlens.operators.indexing import dense_index, span_bucket
 
 
 def require_columns(df: DataFrame, required: Iterable[str], where: str) -> None:
@@ -30,9 +30,15 @@ def dedup_keep_first(df: DataFrame, key: str = "trans_num", order: str = "row_id
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
-def add_transaction_id(df: DataFrame, order: str = "row_id", name: str = "transaction_id") -> DataFrame:
-    """0-based rank of ``order`` among the rows, with no gaps."""
-    return dense_index(df, [order], row_id_bucket(order), name)
+def add_transaction_id(df: DataFrame, order: str = "row_id", name: str = "transaction_id", ids: DataFrame | None = None) -> DataFrame:
+    """0-based rank of ``order`` among the rows, with no gaps.
+
+    ``ids`` (default ``df``) supplies the id range for bucketing; a plain scan
+    of the id column is enough and avoids recomputing ``df``.
+    """
+    src = ids if ids is not None else df
+    bounds = src.agg(F.min(order).alias("lo"), F.max(order).alias("hi"))
+    return dense_index(df, [order], span_bucket(order, bounds), name)
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:

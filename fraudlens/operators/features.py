@@ -59,17 +59,27 @@ def outlier_flag(amount: Column, lower: Column, upper: Column) -> Column:
     return F.when((amount < lower) | (amount > upper), 1).otherwise(0)
 
 
-def add_outlier_flag(df: DataFrame, amount: str = "amount_cad") -> DataFrame:
-    bounds = outlier_bounds(amount_quartiles(df, amount))
-    lower = bounds.select("lower_bound").scalar()
-    upper = bounds.select("upper_bound").scalar()
-    return df.withColumn("is_amount_outlier", outlier_flag(F.col(amount), lower, upper).cast("int"))
+def bounds_scalar(bounds: DataFrame) -> Column:
+    """Both outlier bounds as one scalar struct, so the statistics are computed once."""
+    return bounds.select(F.struct("lower_bound", "upper_bound").alias("b")).scalar()
 
 
-def base_features(df: DataFrame) -> DataFrame:
+def add_outlier_flag(df: DataFrame, amount: str = "amount_cad", amounts: DataFrame | None = None) -> DataFrame:
+    """Flag amounts outside the IQR bounds of ``amounts`` (default: ``df`` itself).
+
+    Passing a narrower frame with the same amounts (for example the kept rows
+    before localisation) keeps the statistics' subquery from recomputing the
+    whole upstream plan.
+    """
+    b = bounds_scalar(outlier_bounds(amount_quartiles(amounts if amounts is not None else df, amount)))
+    flag = outlier_flag(F.col(amount), b["lower_bound"], b["upper_bound"])
+    return df.withColumn("is_amount_outlier", flag.cast("int"))
+
+
+def base_features(df: DataFrame, amounts: DataFrame | None = None) -> DataFrame:
     """Card mask, time features, amount outlier flag and amount bin."""
     out = time_features(mask_card(df))
-    out = add_outlier_flag(out)
+    out = add_outlier_flag(out, amounts=amounts)
     return out.withColumn("amount_bin", C.amount_bin("amount_cad"))
 
 

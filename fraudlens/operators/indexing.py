@@ -45,11 +45,27 @@ def dense_index(
     )
 
 
+TARGET_BUCKETS = 65_536
+
+
 def row_id_bucket(c: str | Column = "row_id", bits: int = 20) -> Column:
     """Order-preserving bucket of a dense integer id: at most ``2^bits`` rows each."""
     return F.shiftright(col_of(c), bits)
 
 
+def span_bucket(c: str | Column, bounds: DataFrame, target: int = TARGET_BUCKETS) -> Column:
+    """Order-preserving bucket of an integer column over its value range, about ``target`` buckets.
+
+    ``bounds`` is a one-row frame with ``lo`` and ``hi`` (for example min and
+    max of the column over the input). The width grows with the range, so the
+    offsets table stays near ``target`` rows on any input while each bucket
+    (one window partition) holds at most ``width`` rows of a dense id.
+    """
+    b = bounds.select(F.struct("lo", "hi").alias("b")).scalar()
+    width = F.greatest(F.lit(1), F.ceil((b["hi"] - b["lo"] + 1) / F.lit(float(target)))).cast("bigint")
+    return F.floor((col_of(c) - b["lo"]) / width).cast("bigint")
+
+
 def minute_bucket(ts: str | Column) -> Column:
     """Order-preserving bucket of an event time: its minute."""
     t = col_of(ts)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions import columns as C
 from fraudlens.functions import lookups as L
-from fraudlens.functions.expr import col_of, keyed_pick, keyed_uniform, np_round
+from fraudlens.functions.expr import col_of, keyed_hash64, keyed_pick, keyed_uniform, np_round
 
 # Letters used in Canadian postal codes (D, F, I, O, Q and U never occur).
 POSTAL_LETTERS = "ABCEGHJKLMNPRSTVWXYZ"
@@ -43,17 +43,20 @@ def check_pool_size(pool: DataFrame, what: str) -> None:
 
 
 def postal_code(key: str | Column, salt: str = "postal") -> Column:
-    """``A1A1A1``: six characters alternating letter and digit, from one keyed hash."""
-    h = F.md5(F.concat(F.lit(f"{salt}:"), col_of(key).cast("string")))
+    """``A1A1A1``: six characters alternating letter and digit, from one keyed 64-bit hash.
+
+    Each character takes its own 8-bit field of the hash.
+    """
+    h = keyed_hash64(key, salt)
     letters = F.lit(POSTAL_LETTERS)
     parts = []
     for i in range(6):
-        v = F.conv(F.substring(h, 2 * i + 1, 2), 16, 10).cast("int")
+        v = F.shiftright(h, 8 * i).bitwiseAND(0xFF).cast("int")
         if i % 2 == 0:
             parts.append(F.substring(letters, (v % len(POSTAL_LETTERS)) + 1, 1))
         else:
             parts.append((v % 10).cast("string"))
-    return F.upper(F.concat(*parts))
+    return F.concat(*parts)
 
 
 def jitter(base: Column, key: str | Column, salt: str, radius: float) -> Column:
@@ -64,8 +67,7 @@ def jitter(base: Column, key: str | Column, salt: str, radius: float) -> Column:
 
 def pick_from(arr: Column, key: str | Column, salt: str) -> Column:
     """One element of ``arr`` drawn repeatably; null when the array is null or empty."""
-    n = F.size(arr)
-    return F.when(arr.isNotNull() & (n > 0), F.element_at(arr, keyed_pick(key, salt, n) + 1))
+    return F.try_element_at(arr, keyed_pick(key, salt, F.size(arr)) + 1)
 
 
 def localize(

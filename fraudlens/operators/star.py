@@ -9,13 +9,13 @@ gap-free in first-seen order through ``dense_index``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions import columns as C
 from fraudlens.functions import lookups as L
 from fraudlens.operators.clean import require_columns
-from fraudlens.operators.indexing import dense_index, row_id_bucket
+from fraudlens.operators.indexing import dense_index, span_bucket
 from fraudlens.sources import schemas
 
 
@@ -27,11 +27,16 @@ def first_rows(df: DataFrame, key: str, order: str, attrs: list[str]) -> DataFra
     )
 
 
+def _first_bucket(features: DataFrame) -> Column:
+    bounds = features.agg(F.min("transaction_id").alias("lo"), F.max("transaction_id").alias("hi"))
+    return span_bucket("__first", bounds)
+
+
 def dim_customer(features: DataFrame) -> DataFrame:
     attrs = ["age_group", "gender", "province_code", "city_ca", "postal_code"]
     require_columns(features, ["cc_num_masked", "transaction_id", *attrs], "dim_customer")
     firsts = first_rows(features, "cc_num_masked", "transaction_id", attrs)
-    keyed = dense_index(firsts, ["__first"], row_id_bucket("__first"), "customer_key", start=1)
+    keyed = dense_index(firsts, ["__first"], _first_bucket(features), "customer_key", start=1)
     return keyed.select(
         "customer_key", "cc_num_masked", *attrs, F.lit("credit").alias("account_type")
     )
@@ -41,7 +46,7 @@ def dim_merchant(features: DataFrame) -> DataFrame:
     attrs = ["category", "province_code", "city_ca"]
     require_columns(features, ["merchant_ca", "transaction_id", *attrs], "dim_merchant")
     firsts = first_rows(features.filter(F.col("merchant_ca").isNotNull()), "merchant_ca", "transaction_id", attrs)
-    keyed = dense_index(firsts, ["__first"], row_id_bucket("__first"), "merchant_key", start=1)
+    keyed = dense_index(firsts, ["__first"], _first_bucket(features), "merchant_key", start=1)
     return keyed.select(
         "merchant_key",
         "merchant_ca",

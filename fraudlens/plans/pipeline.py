@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions import columns as C
+from fraudlens.functions import lookups as L
+from fraudlens.functions.expr import np_round
 from fraudlens.operators import clean, features, localize, star
 from fraudlens.session import configure, join_path, new_work_dir
 from fraudlens.sources import tables
@@ -43,7 +45,7 @@ RISK_REQUIRED = ["cc_num_masked", "amount_cad", "dob", "category", "is_fraud", "
 
 def kept_transactions(raw: DataFrame) -> DataFrame:
     """First record per ``trans_num`` (lowest ``row_id``), numbered 0.. in ``row_id`` order."""
-    return clean.add_transaction_id(clean.dedup_keep_first(raw, "trans_num", "row_id"), "row_id")
+    return clean.add_transaction_id(clean.dedup_keep_first(raw, "trans_num", "row_id"), "row_id", ids=raw.select("row_id"))
 
 
 def clean_transactions(kept: DataFrame) -> DataFrame:
@@ -60,7 +62,11 @@ def prepare_frame(raw: DataFrame, city_pool: DataFrame, merchant_pool: DataFrame
     clean.require_columns(raw, ["row_id", "trans_num", "trans_date_trans_time", "cc_num", "amt", "is_fraud"], "prepare")
     cleaned = clean.drop_sensitive_columns(clean_transactions(kept_transactions(raw)))
     localized = localize.localize(cleaned, city_pool, merchant_pool, key="trans_num")
-    featured = features.base_features(localized)
+    # The outlier quartiles only need the kept amounts, not the numbered, localised rows.
+    amounts = clean.dedup_keep_first(raw.select("trans_num", "row_id", "amt")).select(
+        np_round(F.col("amt") * F.lit(L.USD_TO_CAD), 2).alias("amount_cad")
+    )
+    featured = features.base_features(localized, amounts)
     return clean.drop_sensitive_columns(featured, clean.REPLACED_COLUMNS).select(*PROCESSED_COLUMNS)
 
 
