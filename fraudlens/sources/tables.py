@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.session import join_path
+from fraudlens.session import join_path, local_path
 from fraudlens.sources import schemas
 
 INPUT_SCHEMAS = {
@@ -19,6 +21,20 @@ def table_path(data_dir: str, name: str) -> str:
     return join_path(data_dir, f"{name}.parquet")
 
 
+def stream_source(data_dir: str, name: str) -> tuple[str, dict[str, str]]:
+    """Path and reader options to stream ``<name>.parquet``.
+
+    A table stored as a folder is streamed as that folder; a single file is
+    streamed from its parent folder with a file-name filter (stream sources
+    read folders).
+    """
+    path = table_path(data_dir, name)
+    local = local_path(path)
+    if local is not None and os.path.isfile(local):
+        return data_dir, {"pathGlobFilter": f"{name}.parquet"}
+    return path, {}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
