@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions import lookups as L
-from fraudlens.functions.expr import keyed_uniform
 from fraudlens.ml import prepare as MP
 from fraudlens.plans.pipeline import kept_transactions, star_for
 from fraudlens.session import configure
@@ -39,27 +38,9 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(i + 1, f, f in L.TEXT_FEATURES) for i, f in enumerate(L.MODEL_FEATURES)], "position int, feature string, is_text boolean")
 
 
-def explanation_sample_of(split: DataFrame, n_legit: int = 3000, seed: int = L.SEED) -> DataFrame:
-    """Every test fraud plus ``min(n_legit, legit test rows)`` legitimate test rows drawn at random.
-
-    The draw ranks legitimate rows by a keyed hash of ``trans_num`` and the
-    seed, which is a uniform random permutation that does not depend on
-    partitioning. Only the ``n_legit`` smallest ranks are kept (a top-k, done
-    with a partial limit per task before one small final sort).
-    """
-    test = split.filter(F.col("is_test") == 1)
-    n_train = split.filter(F.col("is_test") == 0).agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
-    test = test.withColumn("test_position", (F.col("time_position") - n_train).cast("bigint"))
-    frauds = test.filter(F.col("is_fraud") == 1)
-    legit = test.filter(F.col("is_fraud") == 0).withColumn("__u", keyed_uniform("trans_num", f"sample{seed}"))
-    picked = legit.orderBy("__u", "trans_num").limit(n_legit).drop("__u")
-    cols = ["trans_num", "is_fraud", "test_position"]
-    return frauds.select(*cols).unionByName(picked.select(*cols))
-
-
 def explanation_sample(spark: SparkSession, data_dir: str, n_legit: int = 3000, seed: int = L.SEED) -> DataFrame:
     """Rows to explain: all test frauds plus a repeatable random sample of legitimate test rows."""
-    return explanation_sample_of(split_frame(spark, data_dir), n_legit, seed).orderBy("test_position")
+    return MP.explanation_sample_of(split_frame(spark, data_dir), n_legit, seed).orderBy("test_position")
 
 
 CHRONOLOGICAL_SPLIT_SQL = r"""
