@@ -46,11 +46,14 @@ def test_load_refuses_duplicate_keys(spark, sf001):
     bad = dict(star.tables())
     bad["dim_customer"] = star.dim_customer.unionByName(star.dim_customer.limit(1))
     try:
-        warehouse.warehouse_append(spark, "wh_test_b", bad)
+        warehouse.warehouse_append(spark, "wh_test_b", bad, strict=True)
     except ValueError as e:
         assert "customer_key" in str(e)
     else:
         raise AssertionError("duplicate keys were loaded")
+    rec = warehouse.warehouse_append(spark, "wh_test_b", bad).collect()
+    assert not any(r["matched"] for r in rec if r["source_rows"])
+    assert spark.table("wh_test_b.fact_transaction").count() == 0
 
 
 def test_merge_matches_sql(spark, sf001):
