@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions import columns as C
 from fraudlens.functions.expr import pct_rate
 from fraudlens.plans.pipeline import KEPT_ROWS_SQL, star_for
-from fraudlens.plans.reports import fact_with_customer, fraud_by_province_of, fraud_measures, is_fraud, rate_col
+from fraudlens.plans.reports import fraud_by_province_of, fraud_measures, is_fraud, rate_col, rollup_with_customer
 
 
 def event_date(date_key: str = "date_key") -> F.Column:
@@ -22,13 +22,16 @@ def event_date(date_key: str = "date_key") -> F.Column:
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: transactions, frauds, fraud percentage, loss, date range and province count."""
-    rows = fact_with_customer(star_for(spark, data_dir))
-    return rows.agg(
-        *fraud_measures(),
-        F.min(event_date()).alias("first_date"),
-        F.max(event_date()).alias("last_date"),
-        F.count_distinct("province_code").alias("provinces"),
-    ).select(
+    star = star_for(spark, data_dir)
+    totals = star.fact_transaction.agg(
+        *fraud_measures(), F.min(event_date()).alias("first_date"), F.max(event_date()).alias("last_date")
+    )
+    # Provinces of the cards that have fact rows: the customer dimension joined to the distinct customer keys.
+    keys = star.fact_transaction.select("customer_key").distinct()
+    provinces = keys.join(star.dim_customer.select("customer_key", "province_code"), "customer_key", "inner").agg(
+        F.count_distinct("province_code").alias("p")
+    )
+    return totals.withColumn("provinces", provinces.select("p").scalar()).select(
         "total_transactions", "fraud_count", pct_rate("fraud_count", "total_transactions").alias("fraud_pct"),
         "fraud_loss_cad", "first_date", "last_date", "provinces",
     )
@@ -83,10 +86,11 @@ def rolling_30d_trend(spark: SparkSession, data_dir: str, days: int = 30) -> Dat
 
 def top_fraud_cities(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` customer cities with the most frauds (then loss)."""
-    rows = fact_with_customer(star_for(spark, data_dir)).filter(is_fraud())
+    star = star_for(spark, data_dir)
+    rows = rollup_with_customer(star, star.fact_transaction.filter(is_fraud()))
     return (
         rows.groupBy("city_ca", "province_code")
-        .agg(F.count(F.lit(1)).alias("fraud_count"), F.sum("amount_cad").cast("decimal(38,2)").alias("fraud_loss_cad"))
+        .agg(F.sum("f").cast("bigint").alias("fraud_count"), F.sum("loss").cast("decimal(38,2)").alias("fraud_loss_cad"))
         .orderBy(F.desc("fraud_count"), F.desc("fraud_loss_cad"), "city_ca", "province_code")
         .limit(n)
     )

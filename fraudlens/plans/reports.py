@@ -42,11 +42,45 @@ def fact_with_customer(star: Star) -> DataFrame:
     return star.fact_transaction.join(cust, "customer_key", "inner")
 
 
+def customer_rollup(fact: DataFrame) -> DataFrame:
+    """Fact measures pre-aggregated per customer before the join with the customer dimension.
+
+    The fact has one row per transaction and the dimension one per card, so
+    rolling up first shrinks the join input by the transactions per card, and
+    a card with a large share of all rows becomes a single row.
+    """
+    fraud = is_fraud()
+    return fact.groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(fraud).alias("f"),
+        F.sum(F.when(fraud, F.col("amount_cad"))).alias("loss"),
+        F.sum(F.when(fraud, F.col("fraud_score"))).alias("score_sum"),
+    )
+
+
+def rolled_measures(rounded_score: bool | None = True) -> list[Column]:
+    """The shared measures re-aggregated from ``customer_rollup`` rows."""
+    out = [
+        F.sum("n").cast("bigint").alias("total_transactions"),
+        F.coalesce(F.sum("f"), F.lit(0)).cast("bigint").alias("fraud_count"),
+        F.coalesce(F.sum("loss"), F.lit(0)).cast("decimal(38,2)").alias("fraud_loss_cad"),
+    ]
+    if rounded_score is not None:
+        mean = F.try_divide(F.sum("score_sum").cast("double"), F.sum("f").cast("double"))
+        out.append((mean.cast("decimal(5,2)") if rounded_score else mean).alias("avg_fraud_score"))
+    return out
+
+
+def rollup_with_customer(star: Star, fact: DataFrame | None = None) -> DataFrame:
+    cust = star.dim_customer.select("customer_key", "cc_num_masked", "age_group", "province_code", "city_ca")
+    return customer_rollup(fact if fact is not None else star.fact_transaction).join(cust, "customer_key", "inner")
+
+
 def fraud_by_province_of(star: Star) -> DataFrame:
     return (
-        fact_with_customer(star)
+        rollup_with_customer(star)
         .groupBy("province_code")
-        .agg(*fraud_measures())
+        .agg(*rolled_measures(None))
         .select("province_code", "total_transactions", "fraud_count", "fraud_loss_cad", rate_col())
         .orderBy(F.desc("fraud_count"), F.asc("province_code"))
     )
@@ -89,9 +123,9 @@ def high_risk_customers(spark: SparkSession, data_dir: str, n: int = 20) -> Data
     """The ``n`` cards with the most frauds (then loss), with their dimension attributes."""
     star = star_for(spark, data_dir)
     return (
-        fact_with_customer(star)
+        rollup_with_customer(star)
         .groupBy("cc_num_masked", "age_group", "province_code")
-        .agg(*fraud_measures(), mean_fraud_score().alias("avg_fraud_score"))
+        .agg(*rolled_measures(True))
         .filter(F.col("fraud_count") >= 1)
         .select(
             "cc_num_masked", "age_group", "province_code", "total_transactions", "fraud_count",
@@ -121,11 +155,10 @@ def monthly_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def province_summary_range_of(star: Star, start_date: str, end_date: str) -> DataFrame:
     dates = star.dim_date.filter(F.col("full_date").between(F.to_date(F.lit(start_date)), F.to_date(F.lit(end_date))))
     rows = star.fact_transaction.join(F.broadcast(dates.select("date_key")), "date_key", "inner")
-    cust = star.dim_customer.select("customer_key", "province_code")
     return (
-        rows.join(cust, "customer_key", "inner")
+        rollup_with_customer(star, rows)
         .groupBy("province_code")
-        .agg(*fraud_measures(), mean_fraud_score(rounded=False).alias("avg_fraud_score"))
+        .agg(*rolled_measures(False))
         .select("province_code", "total_transactions", "fraud_count", "fraud_loss_cad", "avg_fraud_score", rate_col())
         .orderBy(F.desc("fraud_count"), F.asc("province_code"))
     )
