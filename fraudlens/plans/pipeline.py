@@ -20,7 +20,7 @@ from fraudlens.functions import columns as C
 from fraudlens.functions import lookups as L
 from fraudlens.functions.expr import np_round
 from fraudlens.operators import clean, features, localize, star
-from fraudlens.session import configure, join_path, new_work_dir
+from fraudlens.session import checkpoint_root, configure, join_path, new_work_dir
 from fraudlens.sources import tables
 
 log = logging.getLogger(__name__)
@@ -43,9 +43,19 @@ FEATURE_COLUMNS = [
 RISK_REQUIRED = ["cc_num_masked", "amount_cad", "dob", "category", "is_fraud", "time_of_day", "dist_km", "city_tier", "is_weekend"]
 
 
-def kept_transactions(raw: DataFrame) -> DataFrame:
-    """First record per ``trans_num`` (lowest ``row_id``), numbered 0.. in ``row_id`` order."""
-    return clean.add_transaction_id(clean.dedup_keep_first(raw, "trans_num", "row_id"), "row_id", ids=raw.select("row_id"))
+def kept_transactions(raw: DataFrame, materialize: bool = False) -> DataFrame:
+    """First record per ``trans_num`` (lowest ``row_id``), numbered 0.. in ``row_id`` order.
+
+    With ``materialize`` the de-duplicated rows are written once to the
+    checkpoint folder (a reliable checkpoint), so the statistics computed
+    from them later (id range, amount quartiles, per-card figures) read that
+    copy instead of repeating the de-duplication shuffle of the raw feed.
+    """
+    kept = clean.dedup_keep_first(raw, "trans_num", "row_id")
+    if materialize:
+        checkpoint_root(raw.sparkSession)
+        kept = kept.checkpoint()
+    return clean.add_transaction_id(kept, "row_id", ids=kept.select("row_id") if materialize else raw.select("row_id"))
 
 
 def clean_transactions(kept: DataFrame) -> DataFrame:
@@ -60,12 +70,11 @@ def clean_transactions(kept: DataFrame) -> DataFrame:
 def prepare_frame(raw: DataFrame, city_pool: DataFrame, merchant_pool: DataFrame) -> DataFrame:
     """Raw feed to the 26-column processed table (lazy)."""
     clean.require_columns(raw, ["row_id", "trans_num", "trans_date_trans_time", "cc_num", "amt", "is_fraud"], "prepare")
-    cleaned = clean.drop_sensitive_columns(clean_transactions(kept_transactions(raw)))
+    kept = kept_transactions(raw, materialize=True)
+    cleaned = clean.drop_sensitive_columns(clean_transactions(kept))
     localized = localize.localize(cleaned, city_pool, merchant_pool, key="trans_num")
     # The outlier quartiles only need the kept amounts, not the numbered, localised rows.
-    amounts = clean.dedup_keep_first(raw.select("trans_num", "row_id", "amt")).select(
-        np_round(F.col("amt") * F.lit(L.USD_TO_CAD), 2).alias("amount_cad")
-    )
+    amounts = kept.select(np_round(F.col("amt") * F.lit(L.USD_TO_CAD), 2).alias("amount_cad"))
     featured = features.base_features(localized, amounts)
     return clean.drop_sensitive_columns(featured, clean.REPLACED_COLUMNS).select(*PROCESSED_COLUMNS)
 
