@@ -70,3 +70,14 @@ def test_merge_is_independent_of_batches_reruns_and_resumes(spark, odd):
     resumed = batches.merge_all(spark, root, raw, 7)
     _same_rows(one, resumed)
     assert resumed.agg(F.sum("received_count")).collect()[0][0] == raw.count()
+
+
+def test_raw_csv_scan_reads_the_feed_with_declared_types(spark, sf0001):
+    from fraudlens.sources import csv_io
+
+    raw = tables.card_txns(spark, sf0001)
+    path = tempfile.mkdtemp(prefix="rawcsv-")
+    raw.write.mode("overwrite").options(**csv_io.CSV_OPTIONS).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
+    back = csv_io.read_transactions_csv(spark, path)
+    assert back.schema == raw.schema
+    _same_rows(raw, back)
