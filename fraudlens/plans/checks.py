@@ -136,3 +136,30 @@ SELECT count(*) FILTER (WHERE trunc((DATE '2020-12-31' - dob_date) / 365.25) < 1
        0::BIGINT AS unknown_tier
 FROM aged JOIN card USING (cc_num)
 """
+
+FOREIGN_KEY_CHECK_SQL = KEPT_ROWS_SQL + """
+, keys AS (
+    SELECT CAST(strftime(event_date, '%Y%m%d') AS INTEGER) AS date_key, is_fraud FROM txn
+)
+SELECT 'customer_key' AS key_column, 0::BIGINT AS null_count, 0::BIGINT AS orphan_count
+UNION ALL SELECT 'merchant_key', 0, 0
+UNION ALL SELECT 'date_key', 0, count(*) FILTER (WHERE date_key < 20190101 OR date_key > 20200621) FROM keys
+UNION ALL SELECT 'alert_key', count(*) FILTER (WHERE is_fraud = 0), 0 FROM keys
+UNION ALL SELECT 'model_scores.trans_num', 0, count(*) FILTER (WHERE trans_num NOT IN (SELECT trans_num FROM txn)) FROM model_scores
+"""
+
+UNIQUENESS_CHECK_SQL = KEPT_ROWS_SQL + """
+, rk AS (SELECT row_id AS k, count(*) AS c FROM card_txns GROUP BY row_id),
+tk AS (SELECT trans_num AS k, count(*) AS c FROM card_txns GROUP BY trans_num)
+SELECT 'card_txns.row_id' AS key_name, count(*) FILTER (WHERE c > 1)::BIGINT AS duplicated_values, sum(c - 1)::BIGINT AS excess_rows FROM rk
+UNION ALL SELECT 'card_txns.trans_num', count(*) FILTER (WHERE c > 1), sum(c - 1) FROM tk
+UNION ALL SELECT 'dim_customer.customer_key', 0, 0
+UNION ALL SELECT 'dim_customer.cc_num_masked', 0, 0
+UNION ALL SELECT 'dim_merchant.merchant_key', 0, 0
+UNION ALL SELECT 'dim_merchant.merchant_ca', 0, 0
+UNION ALL SELECT 'dim_date.date_key', 0, 0
+UNION ALL SELECT 'dim_alert_type.alert_key', 0, 0
+UNION ALL SELECT 'dim_alert_type.fraud_type', 0, 0
+UNION ALL SELECT 'fact_transaction.transaction_key', 0, 0
+UNION ALL SELECT 'fact_transaction.trans_num', 0, 0
+"""

@@ -294,3 +294,114 @@ SELECT 0.5::DOUBLE AS threshold, a AS mean_fraud_amount, fn * a AS missed_cost,
        fn * a + fp * 25.0 AS total_cost, tp * a AS saving, tp * a - fn * a - fp * 25.0 AS net_benefit
 FROM c
 """
+
+CLASSIFICATION_REPORT_SQL = SCORED_SET_SQL + """
+, c AS (
+    SELECT count(*) FILTER (WHERE fraud_prob < 0.5 AND is_fraud = 0)::DOUBLE AS tn,
+           count(*) FILTER (WHERE fraud_prob >= 0.5 AND is_fraud = 0)::DOUBLE AS fp,
+           count(*) FILTER (WHERE fraud_prob < 0.5 AND is_fraud = 1)::DOUBLE AS fn,
+           count(*) FILTER (WHERE fraud_prob >= 0.5 AND is_fraud = 1)::DOUBLE AS tp
+    FROM s
+),
+m AS (
+    SELECT *, tn + fp + fn + tp AS total,
+           CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS p1, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS r1,
+           CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS p0, CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END AS r0
+    FROM c
+),
+f AS (
+    SELECT *, CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0 END AS f1_1,
+              CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0 END AS f1_0,
+              (tp + fn) / total AS w1, (tn + fp) / total AS w0
+    FROM m
+)
+SELECT '0' AS label, p0 AS precision, r0 AS recall, f1_0 AS f1, (tn + fp)::BIGINT AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1_1, (tp + fn)::BIGINT FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, (tp + tn) / total, total::BIGINT FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, total::BIGINT FROM f
+UNION ALL SELECT 'weighted avg', p0 * w0 + p1 * w1, r0 * w0 + r1 * w1, f1_0 * w0 + f1_1 * w1, total::BIGINT FROM f
+"""
+
+PR_CURVE_SQL = SCORED_SET_SQL + """
+, pts AS (SELECT fraud_prob AS threshold FROM s GROUP BY fraud_prob)
+SELECT p.threshold,
+       count(*) FILTER (WHERE s.fraud_prob >= p.threshold AND s.is_fraud = 1) / count(*) FILTER (WHERE s.fraud_prob >= p.threshold) AS precision,
+       CASE WHEN sum(s.is_fraud) > 0 THEN count(*) FILTER (WHERE s.fraud_prob >= p.threshold AND s.is_fraud = 1) / sum(s.is_fraud) ELSE 0 END AS recall,
+       count(*) FILTER (WHERE s.fraud_prob >= p.threshold)::BIGINT AS alerts,
+       sum(s.is_fraud) / count(*) AS no_skill
+FROM pts p, s GROUP BY p.threshold ORDER BY p.threshold
+"""
+
+BEST_THRESHOLD_SQL = THRESHOLD_SWEEP_SQL.replace("FROM c ORDER BY threshold", "FROM c ORDER BY f2 DESC, threshold LIMIT 1")
+
+PROBABILITY_HISTOGRAM_SQL = SCORED_SET_SQL + """
+, r AS (
+    SELECT is_fraud AS label, count(*) AS label_rows,
+           CASE WHEN min(fraud_prob) = max(fraud_prob) THEN min(fraud_prob) - 0.5 ELSE min(fraud_prob) END AS lo,
+           CASE WHEN min(fraud_prob) = max(fraud_prob) THEN max(fraud_prob) + 0.5 ELSE max(fraud_prob) END AS hi
+    FROM s GROUP BY is_fraud
+),
+g AS (SELECT r.*, (hi - lo) / 60 AS w, b AS bin FROM r, range(1, 61) t(b)),
+x AS (
+    SELECT s.is_fraud AS label, least(CAST(floor((s.fraud_prob - r.lo) / ((r.hi - r.lo) / 60)) AS INTEGER) + 1, 60) AS bin
+    FROM s JOIN r ON s.is_fraud = r.label
+)
+SELECT g.label::INTEGER AS label, g.bin::INTEGER AS bin, g.lo + (g.bin - 1) * g.w AS bin_start, g.lo + g.bin * g.w AS bin_end,
+       count(x.bin)::BIGINT AS rows, count(x.bin) / (g.label_rows * g.w) AS density
+FROM g LEFT JOIN x ON x.label = g.label AND x.bin = g.bin
+GROUP BY g.label, g.bin, g.lo, g.w, g.label_rows ORDER BY g.label, g.bin
+"""
+
+_COMMON_SQL = r"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY trans_num ORDER BY row_id) AS rn_ FROM card_txns
+),
+labels AS (SELECT trans_num, is_fraud FROM ranked WHERE rn_ = 1),
+last_run AS (SELECT model_version, arg_max(run_id, scored_at) AS run_id FROM model_scores GROUP BY model_version),
+rows_ AS (
+    SELECT DISTINCT s.model_version, s.trans_num, s.fraud_prob FROM model_scores s JOIN last_run USING (model_version, run_id)
+    WHERE s.fraud_prob IS NOT NULL
+),
+scored AS (SELECT r.*, l.is_fraud FROM rows_ r JOIN labels l USING (trans_num)),
+common AS (SELECT trans_num FROM scored GROUP BY trans_num HAVING count(DISTINCT model_version) = 3),
+s AS (SELECT * FROM scored WHERE trans_num IN (SELECT trans_num FROM common)),
+pts AS (SELECT model_version, fraud_prob, count(*) AS n, sum(is_fraud) AS pos FROM s GROUP BY 1, 2),
+cum AS (
+    SELECT *, sum(n) OVER (PARTITION BY model_version ORDER BY fraud_prob DESC) AS alerts,
+              sum(pos) OVER (PARTITION BY model_version ORDER BY fraud_prob DESC) AS tp,
+              sum(pos) OVER (PARTITION BY model_version) AS P
+    FROM pts
+),
+ap AS (SELECT model_version, sum(pos / P * tp / alerts) AS ap FROM cum GROUP BY 1),
+auc AS (
+    SELECT a.model_version, sum(CASE WHEN a.fraud_prob > b.fraud_prob THEN 1.0 WHEN a.fraud_prob = b.fraud_prob THEN 0.5 ELSE 0 END)
+           / (count(*)) AS auc
+    FROM s a JOIN s b ON a.model_version = b.model_version AND a.is_fraud = 1 AND b.is_fraud = 0 GROUP BY 1
+),
+cm AS (
+    SELECT model_version,
+           count(*) FILTER (WHERE fraud_prob >= 0.5 AND is_fraud = 1)::DOUBLE AS tp,
+           count(*) FILTER (WHERE fraud_prob >= 0.5 AND is_fraud = 0)::DOUBLE AS fp,
+           count(*) FILTER (WHERE fraud_prob < 0.5 AND is_fraud = 1)::DOUBLE AS fn
+    FROM s GROUP BY 1
+),
+per AS (
+    SELECT cm.model_version, list_position(['logreg_2020_06', 'forest_2020_06', 'gbt_2020_06'], cm.model_version) - 1 AS o,
+           round_even(ap.ap * 10000, 0) / 10000 AS pr_auc, round_even(auc.auc * 10000, 0) / 10000 AS roc_auc,
+           round_even(CASE WHEN 5 * tp + 4 * fn + fp > 0 THEN 5 * tp / (5 * tp + 4 * fn + fp) ELSE 0 END * 10000, 0) / 10000 AS f2_score,
+           round_even(CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END * 10000, 0) / 10000 AS precision,
+           round_even(CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END * 10000, 0) / 10000 AS recall
+    FROM cm JOIN ap USING (model_version) JOIN auc USING (model_version)
+),
+ranked_versions AS (
+    SELECT *, min(o) FILTER (WHERE pr_auc = (SELECT max(pr_auc) FROM per)) OVER () AS first_best,
+           max(pr_auc) FILTER (WHERE o = 0) OVER () AS baseline
+    FROM per
+)
+"""
+
+MODEL_COMPARISON_SQL = _COMMON_SQL + """
+SELECT model_version, pr_auc, roc_auc, f2_score, precision, recall,
+       CASE WHEN o = first_best THEN 1 ELSE 0 END AS is_winner, round_even((pr_auc - baseline) * 10000, 0) / 10000 AS pr_auc_gain
+FROM ranked_versions ORDER BY o
+"""
