@@ -90,3 +90,55 @@ SELECT l.label, count(t.is_fraud)::BIGINT AS rows,
 FROM (VALUES (0), (1)) l(label) LEFT JOIN train t ON t.is_fraud = l.label
 GROUP BY l.label ORDER BY l.label
 """
+
+# Codes of the text features: each distinct value's 0-based rank by code point, null last.
+LABEL_ENCODE_FEATURES_SQL = r"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY trans_num ORDER BY row_id) AS rn_ FROM card_txns
+),
+k AS (
+    SELECT trans_date_trans_time AS ts, amt, dob, city_pop,
+           lower(regexp_replace(category, '^\s+|\s+$', '', 'g')) AS category,
+           upper(regexp_replace(gender, '^\s+|\s+$', '', 'g')) AS gender,
+           CASE
+               WHEN state IN ('AL','AZ','CO','ID','MT','NM','OK','TX','UT','WY') THEN 'AB'
+               WHEN state IN ('AK','CA','HI','NV','OR','WA') THEN 'BC'
+               WHEN state IN ('AR','IA','MN','WI') THEN 'MB'
+               WHEN state IN ('DE','ME','VT') THEN 'NB'
+               WHEN state IN ('NH','RI','SC') THEN 'NS'
+               WHEN state IN ('LA','MS') THEN 'QC'
+               WHEN state IN ('KS','ND','NE','SD') THEN 'SK'
+               ELSE 'ON' END AS province_code,
+           round_even(amt * CAST(1.37 AS DOUBLE) * CAST(100 AS DOUBLE), 0) / CAST(100 AS DOUBLE) AS amount_cad,
+           trunc((DATE '2020-12-31' - CASE WHEN regexp_matches(dob, '^\d{4}-\d{2}-\d{2}$')
+                                      THEN try_strptime(dob, '%Y-%m-%d')::DATE END) / 365.25) AS age
+    FROM ranked WHERE rn_ = 1
+),
+f AS (
+    SELECT category, gender, province_code,
+           CASE WHEN city_pop >= 1000000 THEN 'Metro' WHEN city_pop >= 100000 THEN 'Large City'
+                WHEN city_pop >= 30000 THEN 'Mid City' ELSE 'Small Town' END AS city_tier,
+           strftime(ts, '%A') AS transaction_day, strftime(ts, '%B') AS transaction_month,
+           CASE WHEN hour(ts) BETWEEN 0 AND 5 THEN 'Late Night' WHEN hour(ts) BETWEEN 6 AND 11 THEN 'Morning'
+                WHEN hour(ts) BETWEEN 12 AND 17 THEN 'Afternoon' ELSE 'Evening' END AS time_of_day,
+           CASE WHEN amount_cad > 0 AND amount_cad <= 20 THEN '$0-20' WHEN amount_cad > 20 AND amount_cad <= 50 THEN '$20-50'
+                WHEN amount_cad > 50 AND amount_cad <= 100 THEN '$50-100' WHEN amount_cad > 100 AND amount_cad <= 200 THEN '$100-200'
+                WHEN amount_cad > 200 AND amount_cad <= 500 THEN '$200-500' WHEN amount_cad > 500 THEN '$500+' ELSE 'nan' END AS amount_bin,
+           CASE WHEN age > 0 AND age <= 25 THEN '18-25' WHEN age > 25 AND age <= 35 THEN '26-35'
+                WHEN age > 35 AND age <= 50 THEN '36-50' WHEN age > 50 AND age <= 65 THEN '51-65'
+                WHEN age > 65 AND age <= 120 THEN '65+' ELSE 'nan' END AS age_group
+    FROM k
+),
+v AS (
+    SELECT DISTINCT 'category' AS feature, category AS value FROM f
+    UNION SELECT DISTINCT 'gender', gender FROM f
+    UNION SELECT DISTINCT 'province_code', province_code FROM f
+    UNION SELECT DISTINCT 'city_tier', city_tier FROM f
+    UNION SELECT DISTINCT 'transaction_day', transaction_day FROM f
+    UNION SELECT DISTINCT 'transaction_month', transaction_month FROM f
+    UNION SELECT DISTINCT 'time_of_day', time_of_day FROM f
+    UNION SELECT DISTINCT 'amount_bin', amount_bin FROM f
+    UNION SELECT DISTINCT 'age_group', age_group FROM f
+)
+SELECT feature, value, (row_number() OVER (PARTITION BY feature ORDER BY value ASC NULLS LAST) - 1)::INTEGER AS code FROM v
+"""
