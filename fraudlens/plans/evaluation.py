@@ -405,3 +405,41 @@ SELECT model_version, pr_auc, roc_auc, f2_score, precision, recall,
        CASE WHEN o = first_best THEN 1 ELSE 0 END AS is_winner, round_even((pr_auc - baseline) * 10000, 0) / 10000 AS pr_auc_gain
 FROM ranked_versions ORDER BY o
 """
+
+THRESHOLD_COMPARISON_SQL = SCORED_SET_SQL + """
+, grid AS (SELECT (10 + 5 * i) / 1000.0 AS threshold FROM range(178) t(i)),
+sweep AS (
+    SELECT g.threshold,
+           count(*) FILTER (WHERE s.fraud_prob >= g.threshold AND s.is_fraud = 1)::DOUBLE AS tp,
+           count(*) FILTER (WHERE s.fraud_prob >= g.threshold AND s.is_fraud = 0)::DOUBLE AS fp,
+           count(*) FILTER (WHERE s.fraud_prob < g.threshold AND s.is_fraud = 1)::DOUBLE AS fn
+    FROM grid g, s GROUP BY g.threshold
+),
+best AS (
+    SELECT threshold FROM sweep
+    ORDER BY CASE WHEN 5 * tp + 4 * fn + fp > 0 THEN 5 * tp / (5 * tp + 4 * fn + fp) ELSE 0 END DESC, threshold LIMIT 1
+),
+settings AS (SELECT 'default' AS setting, 0.5::DOUBLE AS threshold, 0 AS o UNION ALL SELECT 'tuned', threshold, 1 FROM best),
+a AS (SELECT avg(amount_cad) FILTER (WHERE is_fraud = 1) AS a FROM s),
+c AS (
+    SELECT st.setting, st.o, st.threshold,
+           count(*) FILTER (WHERE s.fraud_prob >= st.threshold AND s.is_fraud = 1) AS tp,
+           count(*) FILTER (WHERE s.fraud_prob >= st.threshold AND s.is_fraud = 0) AS fp,
+           count(*) FILTER (WHERE s.fraud_prob < st.threshold AND s.is_fraud = 1) AS fn
+    FROM settings st, s GROUP BY st.setting, st.o, st.threshold
+),
+m AS (
+    SELECT c.*, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
+           CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall,
+           CASE WHEN 5 * tp + 4 * fn + fp > 0 THEN 5 * tp / (5 * tp + 4 * fn + fp) ELSE 0 END AS f2,
+           tp * (SELECT a FROM a) - fn * (SELECT a FROM a) - fp * 25.0 AS net_benefit
+    FROM c
+)
+SELECT t.setting, t.threshold, t.precision, t.recall, t.f2, t.tp::BIGINT AS tp, t.fp::BIGINT AS fp, t.fn::BIGINT AS fn, t.net_benefit,
+       CASE WHEN t.o = 1 THEN (t.tp - d.tp)::BIGINT END AS delta_tp,
+       CASE WHEN t.o = 1 THEN (t.fp - d.fp)::BIGINT END AS delta_fp,
+       CASE WHEN t.o = 1 THEN (t.fn - d.fn)::BIGINT END AS delta_fn,
+       CASE WHEN t.o = 1 THEN t.net_benefit - d.net_benefit END AS delta_net_benefit
+FROM m t, (SELECT * FROM m WHERE o = 0) d
+ORDER BY t.o
+"""
