@@ -161,7 +161,7 @@ def write_star(spark: SparkSession, processed: DataFrame, root: str) -> Star:
 _BUILT: dict[tuple[str, str], Star] = {}
 
 
-def star_for(spark: SparkSession, data_dir: str) -> Star:
+def star_for(spark: SparkSession, data_dir: str, report: bool = True) -> Star:
     """The star built from ``data_dir`` in this application, building it on first use.
 
     The build is written once per application and input folder; every later
@@ -174,9 +174,34 @@ def star_for(spark: SparkSession, data_dir: str) -> Star:
         root = new_work_dir(spark, f"star-{tag}")
         _BUILT[key] = write_star(spark, prepare_transactions(spark, data_dir), root)
         log.info("star schema for %s written to %s", data_dir, root)
+        if report:
+            report_build(spark, data_dir)
     return _BUILT[key]
 
 
+def report_build(spark: SparkSession, data_dir: str) -> dict[str, list]:
+    """Log the checks of a pipeline run: input profile, duplicates removed, feature checks, key checks.
+
+    Each is a small aggregate; the results are returned as well as logged.
+    """
+    from fraudlens.plans import checks, profile  # these modules build on this one
+
+    star = _BUILT[(spark.sparkContext.applicationId, data_dir)]
+    raw_rows = tables.card_txns(spark, data_dir).count()
+    kept_rows = star.processed.count()
+    results = {
+        "input_profile": profile.dataset_profile(spark, data_dir).collect(),
+        "duplicates_removed": [raw_rows - kept_rows],
+        "unmapped_categories": checks.unmapped_categories(spark, data_dir).collect(),
+        "label_consistency": checks.label_consistency(spark, data_dir).collect(),
+        "range_checks": checks.range_checks(spark, data_dir).collect(),
+        "foreign_keys": checks.foreign_key_check(spark, data_dir).collect(),
+    }
+    for name, rows in results.items():
+        log.info("%s: %s", name, [r.asDict() if hasattr(r, "asDict") else r for r in rows])
+    return results
+
+
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of a freshly built star schema (dimensions written beside it)."""
     return star_for(spark, data_dir).fact_transaction
