@@ -41,7 +41,7 @@ def fraud_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per alert type with at least one fraud: count, loss and share of all fraud."""
     star = star_for(spark, data_dir)
     frauds = star.fact_transaction.filter(is_fraud())
-    alerts = F.broadcast(star.dim_alert_type.select("alert_key", "fraud_label", "severity"))
+    alerts = star.small("dim_alert_type").select("alert_key", "fraud_label", "severity")
     per = frauds.join(alerts, "alert_key", "inner").groupBy("alert_key", "fraud_label", "severity").agg(
         F.count(F.lit(1)).alias("fraud_count"), F.sum("amount_cad").cast("decimal(38,2)").alias("fraud_loss_cad")
     )

@@ -101,6 +101,11 @@ def engineer_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_features(prepare_transactions(spark, data_dir))
 
 
+# Largest dimension (rows) that reports broadcast; the bounded dimensions
+# (dates, alert types, merchants from a fixed pool) stay far below it.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
 @dataclass(frozen=True)
 class Star:
     """Finished tables of one pipeline run, read back from Parquet."""
@@ -114,6 +119,17 @@ class Star:
     dim_alert_type: DataFrame
     fact_transaction: DataFrame
 
+    sizes: dict[str, int] | None = None
+
+    def small(self, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+        """A star table hinted for broadcast when its recorded row count is at most ``max_rows``.
+
+        Larger tables are returned without a hint and joined by shuffle.
+        """
+        df = self.tables()[name]
+        n = (self.sizes or {}).get(name)
+        return F.broadcast(df) if n is not None and n <= max_rows else df
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             "dim_customer": self.dim_customer,
@@ -146,15 +162,18 @@ def write_star(spark: SparkSession, processed: DataFrame, root: str) -> Star:
     if dupes:
         raise ValueError("dim_alert_type has duplicated alert keys")
     _write(star.fact_transaction(f, cust, merch), join_path(root, "fact_transaction"))
+    dates = spark_read(join_path(root, "dim_date"))
+    sizes = {"dim_customer": cust.count(), "dim_merchant": merch.count(), "dim_date": dates.count(), "dim_alert_type": alert.count()}
     return Star(
         root=root,
         processed=p,
         features=f,
         dim_customer=cust,
         dim_merchant=merch,
-        dim_date=spark_read(join_path(root, "dim_date")),
+        dim_date=dates,
         dim_alert_type=alert,
         fact_transaction=spark_read(join_path(root, "fact_transaction")),
+        sizes=sizes,
     )
 
 

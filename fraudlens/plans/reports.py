@@ -1,9 +1,10 @@
 """Analytical fraud reports over the star schema.
 
 Each report is a grouped aggregate over the fact, joined to at most a few
-dimensions. The date and alert dimensions are bounded (one row per day, five
-rows) and broadcast; the customer dimension grows with the cards and is left
-to the planner. Money is summed as decimals; rates are exact decimals rounded
+dimensions. The date, alert and merchant dimensions are bounded (one row per
+day, five rows, the merchant pool) and broadcast after a check of their
+recorded row counts; the customer dimension grows with the cards, so fact
+measures are rolled up per customer before that join. Money is summed as decimals; rates are exact decimals rounded
 half up.
 """
 
@@ -109,7 +110,7 @@ def peak_fraud_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per merchant-dimension category: the five measures, highest rate first."""
     star = star_for(spark, data_dir)
-    merch = F.broadcast(star.dim_merchant.select("merchant_key", "category"))
+    merch = star.small("dim_merchant").select("merchant_key", "category")
     return (
         star.fact_transaction.join(merch, "merchant_key", "inner")
         .groupBy("category")
@@ -137,7 +138,7 @@ def high_risk_customers(spark: SparkSession, data_dir: str, n: int = 20) -> Data
 
 
 def fact_with_date(star: Star) -> DataFrame:
-    return star.fact_transaction.join(F.broadcast(star.dim_date), "date_key", "inner")
+    return star.fact_transaction.join(star.small("dim_date"), "date_key", "inner")
 
 
 def monthly_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +154,8 @@ def monthly_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def province_summary_range_of(star: Star, start_date: str, end_date: str) -> DataFrame:
-    dates = star.dim_date.filter(F.col("full_date").between(F.to_date(F.lit(start_date)), F.to_date(F.lit(end_date))))
-    rows = star.fact_transaction.join(F.broadcast(dates.select("date_key")), "date_key", "inner")
+    dates = star.small("dim_date").filter(F.col("full_date").between(F.to_date(F.lit(start_date)), F.to_date(F.lit(end_date))))
+    rows = star.fact_transaction.join(dates.select("date_key"), "date_key", "inner")
     return (
         rollup_with_customer(star, rows)
         .groupBy("province_code")
@@ -183,9 +184,9 @@ def transaction_detail(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
     """``n`` denormalised transactions across the five-table star (smoke check)."""
     star = star_for(spark, data_dir)
     cust = star.dim_customer.select("customer_key", "age_group", F.col("province_code").alias("customer_province"))
-    merch = F.broadcast(star.dim_merchant.select("merchant_key", "merchant_ca", "category"))
-    dates = F.broadcast(star.dim_date.select("date_key", "full_date"))
-    alerts = F.broadcast(star.dim_alert_type.select("alert_key", "fraud_label"))
+    merch = star.small("dim_merchant").select("merchant_key", "merchant_ca", "category")
+    dates = star.small("dim_date").select("date_key", "full_date")
+    alerts = star.small("dim_alert_type").select("alert_key", "fraud_label")
     return (
         star.fact_transaction.join(cust, "customer_key", "inner")
         .join(merch, "merchant_key", "inner")
@@ -204,7 +205,7 @@ def transaction_detail(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
 def fraud_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per substituted merchant: frauds, loss and rate, largest loss first."""
     star = star_for(spark, data_dir)
-    merch = F.broadcast(star.dim_merchant.select("merchant_key", "merchant_ca", "category", "is_high_risk_category"))
+    merch = star.small("dim_merchant").select("merchant_key", "merchant_ca", "category", "is_high_risk_category")
     return (
         star.fact_transaction.join(merch, "merchant_key", "inner")
         .groupBy("merchant_ca", "category", "is_high_risk_category")
