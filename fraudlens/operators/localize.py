@@ -79,8 +79,11 @@ def localize(
 ) -> DataFrame:
     """Add ``city_ca``, ``postal_code``, jittered coordinates, ``dist_km``, ``amount_cad``, ``merchant_ca``.
 
-    Expects a clean ``category`` and a ``province_code``.
+    Expects a clean ``category`` and a ``province_code``. The pools become
+    plan literals, so their size is checked first.
     """
+    check_pool_size(city_pool, "city_pool")
+    check_pool_size(merchant_pool, "merchant_pool")
     cities = city_pool_array(city_pool)
     pools = merchant_pool_map(merchant_pool)
     base_lat, base_long = C.province_centroid("province_code")
