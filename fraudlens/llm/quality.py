@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.common import SPACES, words_of
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 # A word character of any script; a line without one carries no text.
 HAS_WORD = r"[^\x20\x09-\x0D]"
 # Marks that end a sentence, in Latin and other scripts.
 SENTENCE_END = r"[.!?…:;。！？।؟۔]"
-# Items split by menu marks, as in "Home | About | Contact".
-MENU = r"(?:[|»›•·>][^|»›•·>]{0,40}){3,}"
+# Marks between menu items, as in "Home | About | Contact | Help": three or more, close to each other.
+MENU_MARKS = "[|»›•·>]"
+ITEM_CHARS = 40
 # Phrases of page furniture, in lower case. Licence notices are no furniture: they say how a text may be used.
 BOILERPLATE = (
     r"all rights reserved|privacy policy|cookie policy|uses? cookies|terms of (?:use|service)|enable javascript"
@@ -33,13 +34,18 @@ def _without_space(text: Column) -> Column:
     return F.regexp_replace(text, SPACES, "")
 
 
+def _count(text: Column, pattern: str) -> Column:
+    """Number of characters that match a one-character pattern."""
+    return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
+
+
 def line_passes(line: Column) -> Column:
     """Whether a line reads as text: punctuation, navigation and boilerplate rules. Blank lines pass."""
     length = F.length(line)
-    marks = length - F.length(F.translate(line, SYMBOLS, ""))
-    shouts = length - F.length(F.replace(line, F.lit("!!"), F.lit("")))
-    punctuation = line.rlike(SENTENCE_END) & (marks * 20 <= length) & (shouts * 20 <= length)
-    navigation = line.rlike(MENU)
+    shouted = length - F.length(F.replace(line, F.lit("!!"), F.lit("")))
+    punctuation = line.rlike(SENTENCE_END) & (shouted * 20 <= length) & (_count(line, SYMBOLS) * 20 <= length)
+    menu = _count(line, MENU_MARKS)
+    navigation = (menu >= 3) & (menu * ITEM_CHARS >= length)
     boilerplate = (length <= FURNITURE_CHARS) & F.lower(line).rlike(BOILERPLATE)
     return ~line.rlike(HAS_WORD) | (punctuation & ~navigation & ~boilerplate)
 
@@ -55,14 +61,18 @@ def _tail(array: Column) -> Column:
     return F.slice(array, 2, F.greatest(F.size(array) - 1, F.lit(0)))
 
 
-def _covered(grams: Column, size: int) -> Column:
-    """Number of words covered by the windows whose hash comes at least twice."""
-    order = F.sort_array(F.transform(grams, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    pairs = F.zip_with(order, _tail(order), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    same = F.filter(pairs, lambda p: p["a"]["h"] == p["b"]["h"])
-    at = F.sort_array(F.array_distinct(F.flatten(F.transform(same, lambda p: F.array(p["a"]["i"], p["b"]["i"])))))
-    gaps = F.zip_with(at, _tail(at), lambda a, b: F.least(F.coalesce(b - a, F.lit(size)), F.lit(size)))
-    return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, g: total + g)
+def _with_repeats(hashed: DataFrame, size: int) -> DataFrame:
+    """Add ``n_repeat_words``: the words covered by windows whose hash (column ``grams``) comes at least twice."""
+    repeated = F.size(F.array_distinct("grams")) < F.size("grams")
+    sort = F.sort_array(F.transform("grams", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    ordered = hashed.withColumn("ordered", F.when(repeated, sort)).drop("grams")
+    # Equal hashes now stand side by side; both windows of an equal pair count.
+    pairs = F.zip_with("ordered", _tail(F.col("ordered")), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])))
+    at = F.array_sort(F.array_distinct(F.flatten(F.filter(pairs, lambda p: p.isNotNull()))))
+    found = ordered.withColumn("at", F.when(F.col("ordered").isNotNull(), at)).drop("ordered")
+    steps = F.zip_with("at", _tail(F.col("at")), lambda a, b: F.least(F.coalesce(b - a, F.lit(size)), F.lit(size)))
+    covered = F.aggregate(steps, F.lit(0), lambda total, step: total + step)
+    return found.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("bigint")).drop("at")
 
 
 def judge(docs: DataFrame, window: int = 5) -> DataFrame:
@@ -86,20 +96,19 @@ def judge(docs: DataFrame, window: int = 5) -> DataFrame:
         "doc",
         "word_chars",
         F.size("words").cast("bigint").alias("n_words"),
-        (F.length("t") - F.length(F.translate("t", SYMBOLS, ""))).alias("n_symbols"),
+        _count(F.col("t"), SYMBOLS).alias("n_symbols"),
         F.filter("lines", lambda x: x.rlike(HAS_WORD)).alias("full"),
         F.array_join(F.filter("lines", line_passes), "\n").alias("clean_text"),
         _window_hashes(F.col("words"), window).alias("grams"),
     )
-    repeated = F.size(F.array_distinct("grams")) < F.size("grams")
-    counted = hashed.select(
+    counted = _with_repeats(hashed, window).select(
         "doc",
         "clean_text",
         "n_words",
         F.col("word_chars").cast("bigint").alias("word_chars"),
         F.col("n_symbols").cast("bigint").alias("n_symbols"),
         (F.size("full") - F.size(F.array_distinct("full"))).cast("bigint").alias("n_dup_lines"),
-        F.when(repeated, _covered(F.col("grams"), window)).otherwise(F.lit(0)).cast("bigint").alias("n_repeat_words"),
+        "n_repeat_words",
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     enough = F.length(_without_space(F.col("clean_text"))) >= F.col("word_chars") * KEPT_SHARE

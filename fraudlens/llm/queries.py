@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm import mixing, quality, sharding, simhash, warc
+from fraudlens.llm import fm_index, mixing, quality, sharding, simhash, suffix_buckets, warc
 from fraudlens.llm.common import read_table
 
 
@@ -55,3 +55,13 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and near-duplicate group."""
     return simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without byte strings that occur twice."""
+    return suffix_buckets.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def remove_earlier_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that appeared earlier."""
+    return fm_index.remove_earlier_passages(read_table(spark, folder, "documents")).drop("kept")

@@ -21,11 +21,17 @@ SLICES = 512
 
 
 def _reach(ends: DataFrame, starts: list[int], capacities: list[int]) -> list[int]:
-    """For each capacity, the last group end within reach of its start."""
+    """For each capacity, the last group end within reach of its start. Both lists ascend, and so do the limits."""
     limits = [s + c for s, c in zip(starts, capacities)]
-    near = ends.where(F.col("end").between(min(starts), max(limits)))
-    row = near.agg(*[F.max(F.when(F.col("end") <= x, F.col("end"))).alias(f"c{i}") for i, x in enumerate(limits)]).first()
-    return [start if end is None else max(start, end) for start, end in zip(starts, row)]
+    near = ends.where(F.col("end").between(starts[0], limits[-1]))
+    # An end is within every limit but the first ``below``; one row per value of it comes back.
+    below = F.size(F.filter(F.lit(limits), lambda x: x < F.col("end")))
+    last = {r["below"]: r["end"] for r in near.groupBy(below.alias("below")).agg(F.max("end").alias("end")).collect()}
+    reached, found = [], 0
+    for i, start in enumerate(starts):
+        found = max(found, last.get(i, 0))
+        reached.append(max(start, found))
+    return reached
 
 
 def _cuts(ends: DataFrame, capacities: list[int], shards: int) -> list[list[int]]:
