@@ -50,7 +50,7 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, budget: float = BUDGET, re
 def fair_queue(docs: DataFrame, seed: int = 42, weights=WEIGHTS, budget: float = BUDGET, repeats: int = MAX_REPEATS) -> DataFrame:
     """One row per document with the words the mix takes from it.
 
-    Returns ``doc_id, source, size, source_size, target, taken`` and
+    Returns ``doc_id, source, key`` (a hash of the row), ``size, source_size, target, taken`` and
     ``entries``, an array with ``finish`` (virtual time) and ``taken`` per pass
     over the source that reaches the document before the budget ends. The entry
     that crosses the end gives only the words that still fit. Documents without
@@ -58,10 +58,17 @@ def fair_queue(docs: DataFrame, seed: int = 42, weights=WEIGHTS, budget: float =
     """
     size = F.size(words_of(F.col("text"))).cast("bigint")
     sized = saved(
-        docs.select("doc_id", "source", size.alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("turn")), "mix-sizes"
+        docs.select(
+            "doc_id",
+            "source",
+            F.xxhash64("doc_id", "source", "text").alias("key"),
+            size.alias("size"),
+            F.xxhash64(F.lit(seed), "doc_id").alias("turn"),
+        ),
+        "mix-sizes",
     )
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, budget, repeats)
-    queued = running_total(sized, ["source"], "turn", ["doc_id", "size"], "size", "start")
+    queued = running_total(sized, ["source"], "turn", ["doc_id", "key"], "size", "start")
     goals = targets.withColumnRenamed("source", "of")
     joined = queued.join(F.broadcast(goals), F.col("source").eqNullSafe(F.col("of"))).drop("of")
 
@@ -76,12 +83,16 @@ def fair_queue(docs: DataFrame, seed: int = 42, weights=WEIGHTS, budget: float =
     entries = F.filter(F.array(*[entry(i) for i in range(repeats)]), lambda e: e["taken"] > 0)
     taken = F.aggregate("entries", F.lit(0).cast("bigint"), lambda total, e: total + e["taken"])
     return joined.withColumn("entries", entries).select(
-        "doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "entries"
+        "doc_id", "source", "key", "size", "source_size", "target", taken.alias("taken"), "entries"
     )
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The mix itself: whole documents, once per entry, sorted by virtual finish time over all sources."""
-    queue = fair_queue(docs, **settings).select("doc_id", F.explode("entries.finish").alias("__finish"))
-    rows = docs.join(queue.withColumnRenamed("doc_id", "__doc_id"), F.col("doc_id").eqNullSafe(F.col("__doc_id")))
-    return rows.orderBy("__finish", "__doc_id").drop("__finish", "__doc_id")
+    """The mix itself: whole documents, once per entry, sorted by virtual finish time over all sources.
+
+    Rows repeated in full share their entries.
+    """
+    named = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "source", "text").alias("key"))
+    queue = fair_queue(docs, **settings).groupBy("key").agg(F.max("entries.finish").alias("finish"))
+    rows = named.join(queue, "key").select("doc", "key", F.explode("finish").alias("finish"))
+    return rows.orderBy("finish", "key").select("doc.*")

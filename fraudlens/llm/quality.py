@@ -117,5 +117,7 @@ def judge(docs: DataFrame, window: int = 5) -> DataFrame:
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """Documents that pass, with their failing lines removed; all other columns as they were."""
-    good = judge(docs).where("kept")
+    # The row number is not deterministic, which keeps the filter above the measures. Pushed
+    # below them, it would hold a copy of their expressions for every use of every one.
+    good = judge(docs).withColumn("row", F.monotonically_increasing_id()).where(F.col("kept") & (F.col("row") >= 0))
     return good.select(*[F.col("clean_text").alias("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

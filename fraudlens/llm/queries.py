@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm import fm_index, mixing, quality, sharding, simhash, suffix_buckets, warc
+from fraudlens.llm import (
+    class_model,
+    fm_index,
+    mixing,
+    pieces,
+    quality,
+    sharding,
+    simhash,
+    suffix_buckets,
+    top_products,
+    warc,
+)
 from fraudlens.llm.common import read_table
 
 
@@ -65,3 +76,25 @@ def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def remove_earlier_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that appeared earlier."""
     return fm_index.remove_earlier_passages(read_table(spark, folder, "documents")).drop("kept")
+
+
+def top_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    vectors = top_products.scaled_vectors(read_table(spark, folder, "embeddings"))
+    return top_products.top_products(vectors, F.col("vec_id") % 100 == 0)
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under single words and under the class model."""
+    return class_model.score_documents(read_table(spark, folder, "documents"))
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, and whether decoding them gives the text back."""
+    encoded = pieces.encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return pieces.decode_documents(encoded).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        "token_ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )

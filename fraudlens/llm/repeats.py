@@ -194,10 +194,15 @@ def window_ids(runs: DataFrame, word: bool, window: int) -> DataFrame:
     return runs.select("doc_id", "key", "first", "n", "units").mapInPandas(run, columns)
 
 
+def packed_spans(spans: DataFrame) -> DataFrame:
+    """One row per document with spans: ``key, starts, ends``."""
+    packed = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("s"))
+    return packed.select("key", F.col("s.start").alias("starts"), F.col("s.end").alias("ends"))
+
+
 def attach_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Documents with ``starts`` and ``ends``, the unit ranges to remove (null: none)."""
-    packed = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("s"))
-    return keyed(docs).join(packed, "key", "left").select("doc_id", "text", F.col("s.start").alias("starts"), F.col("s.end").alias("ends"))
+    return keyed(docs).join(packed_spans(spans), "key", "left")
 
 
 def removed_mask(n: int, starts: np.ndarray | None, ends: np.ndarray | None) -> np.ndarray:

@@ -9,12 +9,10 @@ however many documents share a fingerprint.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.llm.common import saved
@@ -39,16 +37,14 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and its fingerprint as a long."""
+def fingerprint_of(text: Column, shingle: int = 3) -> Column:
+    """The fingerprint of a text column as a long."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            prints = np.array([fingerprint(t, shingle) for t in batch["text"]], dtype=np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "print": prints})
+    @F.pandas_udf("bigint")
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t, shingle) for t in texts], dtype=np.int64)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, print bigint")
+    return run(text)
 
 
 def near_pairs(prints: DataFrame) -> DataFrame:
@@ -87,20 +83,32 @@ def components(pairs: DataFrame) -> DataFrame:
             return labels
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id of its group.
-
-    Null and empty texts have fingerprint 0 and form one group. Repeated rows
-    are returned as often as they come. An empty table gives an empty result.
-    """
-    prints = saved(fingerprints(docs, shingle), "fingerprints")
+def group_fingerprints(prints: DataFrame) -> DataFrame:
+    """Per distinct ``print``: its group's ``label`` and ``component_id``, the smallest ``doc_id`` of the group."""
     distinct = saved(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     labels = components(near_pairs(distinct))
     linked = distinct.join(labels.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "label", F.coalesce("label", "print")
     )
     grouped = linked.groupBy("label").agg(F.min("first").alias("component_id"))
-    named = linked.join(grouped, "label").select("print", "component_id")
-    return prints.join(named, "print").select(
+    return linked.join(grouped, "label").select("print", "label", "component_id")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id of its group.
+
+    Null and empty texts have fingerprint 0 and form one group. Repeated rows
+    are returned as often as they come. An empty table gives an empty result.
+    """
+    prints = saved(docs.select("doc_id", fingerprint_of(F.col("text"), shingle).alias("print")), "fingerprints")
+    return prints.join(group_fingerprints(prints), "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_per_group(docs: DataFrame, shingle: int = 3) -> DataFrame:
+    """Of each group the document with the smallest ``doc_id``; all columns as they were."""
+    printed = docs.select(F.struct("*").alias("doc"), "doc_id", fingerprint_of(F.col("text"), shingle).alias("print"))
+    prints = saved(printed.select("doc_id", "print"), "fingerprints")
+    first = printed.join(group_fingerprints(prints), "print").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return first.dropDuplicates(["label"]).select("doc.*")

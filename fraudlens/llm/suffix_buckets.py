@@ -63,3 +63,24 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
     return repeats.attach_spans(docs, repeated_spans(docs, length)).mapInPandas(run, columns)
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Documents with repeated strings cut out of ``text``; those with nothing left are dropped.
+
+    A character cut in half goes with the cut. Other columns stay as they were.
+    """
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        kept = []
+        for text, start, end in zip(texts, starts, ends):
+            data = repeats.byte_units(text)
+            kept.append(data[~repeats.removed_mask(len(data), start, end)].tobytes().decode("utf-8", "ignore"))
+        return pd.Series(kept, dtype=object)
+
+    spans = repeats.packed_spans(repeated_spans(docs, length))
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("key")).join(spans, "key", "left")
+    text = F.when(F.col("starts").isNull(), F.col("doc.text")).otherwise(cut("doc.text", "starts", "ends"))
+    left = rows.withColumn("left", text).where(F.col("starts").isNull() | (F.length(F.trim("left")) > 0))
+    return left.select(*[F.col("left").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
