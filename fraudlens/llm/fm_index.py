@@ -158,7 +158,7 @@ def earlier_spans(docs: DataFrame, length: int = WORDS) -> DataFrame:
     choices = repeats.saved(repeats.anchors_with_choices(table), "contested-anchors")
     searched = _search_shards(repeats.lead_runs(runs, choices.where(F.col("choices") <= MAX_CONTENTS), table), length)
     crowded = repeats.lead_runs(runs, choices.where(F.col("choices") > MAX_CONTENTS), table)
-    windows = repeats.saved(repeats.window_ids(crowded, True, length), "crowded-windows")
+    windows = repeats.saved(repeats.window_ids(repeats.shared_blocks(crowded, True, length), True, length), "crowded-windows")
     place = F.struct("doc_id", "key", "start")
     first = windows.groupBy("front", "back").agg(F.min(place).alias("lead"), F.count(F.lit(1)).alias("m")).where("m > 1")
     again = windows.join(first.select("front", "back", "lead"), ["front", "back"]).where(place != F.col("lead"))

@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Characters indexed at a time, and encoded words remembered by a task.
-INDEX_CHARS = 1_000_000
-REMEMBERED = 800_000
+INDEX_CHARS = 200_000
+REMEMBERED = 400_000
 # Numbers of pieces, and of single characters outside the vocabulary, take this many bits.
 BITS = 22
 OPEN = (1 << BITS) - 1
@@ -82,10 +82,15 @@ class _Seams(dict):
         return found
 
 
+def _heads(codes: np.ndarray) -> np.ndarray:
+    """The first three characters at every position as one number."""
+    padded = np.concatenate((codes, np.zeros(2, codes.dtype))).astype(np.int64)
+    return padded[:-2] << 42 | padded[1:-1] << 21 | padded[2:]
+
+
 def suffix_order(codes: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes sorted by their first ``depth`` characters."""
-    padded = np.concatenate((codes, np.zeros(2, codes.dtype))).astype(np.int64)
-    rank, width = padded[:-2] << 42 | padded[1:-1] << 21 | padded[2:], 3
+    rank, width = _heads(codes), 3
     while True:
         order = np.argsort(rank, kind="stable")
         if width >= depth:
@@ -107,31 +112,42 @@ class Encoder:
         for i, piece in enumerate(self.pieces):
             self.codes[i, : len(piece)] = [ord(c) for c in piece]
         self.ids = np.array(list(vocabulary.ids.values()), np.int32)
+        head = self.codes[:, :3].astype(np.int64)
+        beyond = np.where(np.arange(3) < self.lengths[:, None], head, (1 << 21) - 1)
+        self.heads = [h[:, 0] << 42 | h[:, 1] << 21 | h[:, 2] for h in (head, beyond)]
         self.seams = _Seams(self)
         self.known: dict[str, bytes] = {}
 
-    def _bound(self, text: np.ndarray, order: np.ndarray, upper: bool) -> np.ndarray:
-        """Binary search of all pieces at once: first suffix not before, or behind, those starting with the piece."""
-        low, high = np.zeros(len(self.pieces), np.int64), np.full(len(self.pieces), len(order))
-        inside = np.arange(self.depth) < self.lengths[:, None]
+    def _bound(self, text, order, chosen, low, high, upper: bool) -> np.ndarray:
+        """Binary search of the chosen pieces at once: first suffix not before, or behind, those starting with the piece."""
+        codes, inside = self.codes[chosen], np.arange(self.depth) < self.lengths[chosen, None]
+        rows = np.arange(len(chosen))
         while (low < high).any():
             middle = np.minimum((low + high) // 2, len(order) - 1)
             there = text[order[middle][:, None] + np.arange(self.depth)]
-            differ = (there != self.codes) & inside
+            differ = (there != codes) & inside
             at = differ.argmax(axis=1)
-            rows = np.arange(len(at))
-            before = np.where(differ[rows, at], there[rows, at] < self.codes[rows, at], upper)
+            before = np.where(differ[rows, at], there[rows, at] < codes[rows, at], upper)
             low, high = np.where((low < high) & before, middle + 1, low), np.where((low < high) & ~before, middle, high)
         return low
 
+    def ranges(self, codes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every piece's range of suffixes. The first three characters narrow it down, or settle it."""
+        heads = _heads(codes)[order]
+        low, high = np.searchsorted(heads, self.heads[0]), np.searchsorted(heads, self.heads[1], side="right")
+        chosen = np.flatnonzero((low < high) & (self.lengths > 3))
+        padded = np.concatenate((codes, np.zeros(self.depth, np.int32)))
+        bounds = [self._bound(padded, order, chosen, low[chosen], high[chosen], upper) for upper in (False, True)]
+        low[chosen], high[chosen] = bounds
+        return low, high
+
     def text(self, number: int) -> str:
         return self.pieces[number] if number < len(self.pieces) else chr(number - len(self.pieces))
 
     def edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and piece number of every occurrence, sorted by end, long pieces first."""
         order = suffix_order(codes, self.depth)
-        padded = np.concatenate((codes, np.zeros(self.depth, np.int32)))
-        low, high = self._bound(padded, order, False), self._bound(padded, order, True)
+        low, high = self.ranges(codes, order)
         counts = high - low
         piece = np.repeat(np.arange(len(counts)), counts)
         start = order[np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)]

@@ -76,11 +76,11 @@ def _sliding_min(keys: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[: n - width + 1], ahead[width - 1 : n])
 
 
-def anchor_runs(sums: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last window start of every run, and the hash of its anchor."""
+def anchor_runs(sums: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """First and last window start of every run, its anchor's hash and its anchor's position."""
     gram, n = window // 4, len(sums) - 1
     if n < window:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.int64))
     starts = np.arange(n - gram + 1)
     hashes = stretch_hashes(sums, starts, starts + gram)
     # The position in the low bits makes the leftmost of equal grams the anchor.
@@ -89,7 +89,7 @@ def anchor_runs(sums: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray,
     cuts = np.flatnonzero(at[1:] != at[:-1]) + 1
     first = np.concatenate(([0], cuts))
     last = np.concatenate((cuts, [len(at)])) - 1
-    return first, last, hashes[at[first]]
+    return first, last, hashes[at[first]], at[first]
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -100,14 +100,15 @@ def contested_runs(docs: DataFrame, units: Callable, window: int) -> DataFrame:
     """All runs whose anchor occurs at least twice.
 
     Returns ``anchor, content`` (hash of all units the run spans), ``doc_id,
-    key, first, last`` and ``units``, the spanned units as binary.
+    key, first, last, lead_in`` (units before the anchor) and ``units``, the
+    spanned units as binary.
     """
     documents = keyed(docs)
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, text in zip(batch["key"], batch["text"]):
-                first, _, anchor = anchor_runs(prefix_sums(units(text)), window)
+                first, _, anchor, _ = anchor_runs(prefix_sums(units(text)), window)
                 if len(first):
                     yield pd.DataFrame({"anchor": anchor.view(np.int64), "key": key, "first": first.astype(np.int32)})
 
@@ -128,13 +129,12 @@ def contested_runs(docs: DataFrame, units: Callable, window: int) -> DataFrame:
             for doc_id, key, text, chosen in zip(batch["doc_id"], batch["key"], batch["text"], batch["chosen"]):
                 seq = units(text)
                 sums = prefix_sums(seq)
-                first, last, anchor = anchor_runs(sums, window)
-                keep = np.isin(first, chosen)
-                first, last, anchor = first[keep], last[keep], anchor[keep].view(np.int64)
+                keep = np.isin((found := anchor_runs(sums, window))[0], chosen)
+                first, last, anchor, at = (column[keep] for column in found)
                 content = stretch_hashes(sums, first, last + window).view(np.int64)
-                for row in zip(anchor.tolist(), content.tolist(), first.tolist(), last.tolist()):
-                    rows.append((*row[:2], doc_id, key, *row[2:], seq[row[2] : row[3] + window].tobytes()))
-            out = pd.DataFrame(rows, columns=["anchor", "content", "doc_id", "key", "first", "last", "units"])
+                for a, c, i, j, p in zip(*(x.tolist() for x in (anchor.view(np.int64), content, first, last, at))):
+                    rows.append((a, c, doc_id, key, i, j, p - i, seq[i : j + window].tobytes()))
+            out = pd.DataFrame(rows, columns=["anchor", "content", "doc_id", "key", "first", "last", "lead_in", "units"])
             yield out.astype({"doc_id": batch["doc_id"].dtype})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -142,7 +142,7 @@ def contested_runs(docs: DataFrame, units: Callable, window: int) -> DataFrame:
     common = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     chosen = runs.join(common, "anchor").groupBy("key").agg(F.collect_set("first").alias("chosen"))
     wanted = documents.join(chosen, "key")
-    columns = f"anchor bigint, content bigint, doc_id {kind}, key bigint, first int, last int, units binary"
+    columns = f"anchor bigint, content bigint, doc_id {kind}, key bigint, first int, last int, lead_in int, units binary"
     return saved(wanted.mapInPandas(spans, columns), "contested-runs")
 
 
@@ -164,8 +164,41 @@ def lead_runs(runs: DataFrame, anchors: DataFrame, table: DataFrame) -> DataFram
     return runs.drop("doc_id").join(leads, ["anchor", "content", "key", "first"]).dropDuplicates(["anchor", "content"])
 
 
+# Windows that start this close to each other, counted back from the anchor, form a block.
+BLOCK = 16
+
+
+def shared_blocks(runs: DataFrame, word: bool, window: int) -> DataFrame:
+    """Add ``blocks``: the blocks of each run whose common units occur in another run too.
+
+    All windows of a block share all but a few units. Where these occur once,
+    no window of the block occurs again.
+    """
+    dtype = np.uint64 if word else np.uint8
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts = []
+            for i, (packed, lead_in) in enumerate(zip(batch["units"], batch["lead_in"])):
+                sums = prefix_sums(np.frombuffer(packed, dtype))
+                last = len(sums) - 1 - window
+                block = np.arange((lead_in - last) // BLOCK, lead_in // BLOCK + 1)
+                start = lead_in - block * BLOCK
+                core = stretch_hashes(sums, start, start + window - BLOCK + 1)
+                parts.append((np.full(len(block), i), block, core.view(np.int64)))
+            if parts:
+                row, block, core = (np.concatenate(c) for c in zip(*parts))
+                own = batch[["anchor", "content"]].iloc[row].reset_index(drop=True)
+                yield own.assign(block=block.astype(np.int32), core=core)
+
+    cores = runs.select("anchor", "content", "lead_in", "units").mapInPandas(run, "anchor bigint, content bigint, block int, core bigint")
+    again = cores.groupBy("core").agg(F.count(F.lit(1)).alias("m")).where("m > 1").select("core")
+    blocks = cores.join(again, "core").groupBy("anchor", "content").agg(F.collect_set("block").alias("blocks"))
+    return runs.join(blocks, ["anchor", "content"])
+
+
 def window_ids(runs: DataFrame, word: bool, window: int) -> DataFrame:
-    """Every single window of the runs: ``front, back, doc_id, key, start, n``.
+    """Every single window of the runs' ``blocks``: ``front, back, doc_id, key, start, n``.
 
     ``front`` and ``back`` are the identifiers of the window's halves: all
     windows that start alike are in one bucket, which the identifier found half
@@ -176,9 +209,10 @@ def window_ids(runs: DataFrame, word: bool, window: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = []
-            for i, packed in enumerate(batch["units"]):
+            for i, (packed, lead_in, blocks) in enumerate(zip(batch["units"], batch["lead_in"], batch["blocks"])):
                 sums = prefix_sums(np.frombuffer(packed, dtype))
                 starts = np.arange(len(sums) - window)
+                starts = starts[np.isin((lead_in - starts) // BLOCK, blocks)]
                 front = stretch_hashes(sums, starts, starts + half).view(np.int64)
                 back = stretch_hashes(sums, starts + half, starts + window).view(np.int64)
                 parts.append((np.full(len(starts), i), front, back, starts))
@@ -191,7 +225,7 @@ def window_ids(runs: DataFrame, word: bool, window: int) -> DataFrame:
 
     kind = runs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {kind}, key bigint, n bigint, start int, front bigint, back bigint"
-    return runs.select("doc_id", "key", "first", "n", "units").mapInPandas(run, columns)
+    return runs.select("doc_id", "key", "first", "n", "lead_in", "blocks", "units").mapInPandas(run, columns)
 
 
 def packed_spans(spans: DataFrame) -> DataFrame:

@@ -31,11 +31,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         table.where("n > 1").select("anchor", "content"), ["anchor", "content"]
     )
     whole = settled.select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-    leads = repeats.lead_runs(runs, repeats.anchors_with_choices(table), table)
-    windows = repeats.saved(repeats.window_ids(leads, False, length), "suffix-buckets")
-    shared = windows.groupBy("front", "back").agg(F.count(F.lit(1)).alias("m")).where("m > 1").select("front", "back")
+    leads = repeats.saved(repeats.lead_runs(runs, repeats.anchors_with_choices(table), table), "suffix-buckets")
+    shared = repeats.saved(repeats.shared_blocks(leads, False, length), "shared-buckets")
+    windows = repeats.window_ids(shared, False, length)
+    again = windows.groupBy("front", "back").agg(F.count(F.lit(1)).alias("m")).where("m > 1").select("front", "back")
     # Runs with n > 1 are settled; they were only needed to meet the others.
-    single = windows.where("n = 1").join(shared, ["front", "back"])
+    single = repeats.window_ids(shared.where("n = 1"), False, length).join(again, ["front", "back"])
     return whole.union(single.select("key", "start", (F.col("start") + length).alias("end")))
 
 
