@@ -210,12 +210,13 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [UNITS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
         if len(self.seams) > 2 * REMEMBERED:
             self.seams.clear()
+        wanted = set(chain.from_iterable(split))
+        if len(self.known) > REMEMBERED:
+            self.known = {unit: self.known[unit] for unit in wanted & self.known.keys()}
         fresh, chars = [], 0
-        for unit in set(chain.from_iterable(split)) - self.known.keys():
+        for unit in wanted - self.known.keys():
             fresh.append(unit)
             chars += len(unit) + 1
             if chars > INDEX_CHARS:

@@ -41,10 +41,23 @@ def byte_units(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8"), np.uint8)
 
 
+class _WordHashes(dict):
+    """Hashes of the words met last; common words need no hashing again."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 400_000:
+            self.clear()
+        self[word] = found = xxhash.xxh64_intdigest(word)
+        return found
+
+
+_word_hashes = _WordHashes()
+
+
 def word_units(text: str | None) -> np.ndarray:
     """One hash per word; words are split at ASCII white space and otherwise unchanged."""
     words = (text or "").encode("utf-8").split()
-    return np.fromiter((xxhash.xxh64_intdigest(w) for w in words), np.uint64, len(words))
+    return np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
 
 
 def prefix_sums(units: np.ndarray) -> np.ndarray:
@@ -101,7 +114,7 @@ def contested_runs(docs: DataFrame, units: Callable, window: int) -> DataFrame:
 
     Returns ``anchor, content`` (hash of all units the run spans), ``doc_id,
     key, first, last, lead_in`` (units before the anchor) and ``units``, the
-    spanned units as binary.
+    spanned units as binary (null on runs that cannot be the earliest of their content).
     """
     documents = keyed(docs)
 
@@ -135,11 +148,15 @@ def contested_runs(docs: DataFrame, units: Callable, window: int) -> DataFrame:
                 for a, c, i, j, p in zip(*(x.tolist() for x in (anchor.view(np.int64), content, first, last, at))):
                     rows.append((a, c, doc_id, key, i, j, p - i, seq[i : j + window].tobytes()))
             out = pd.DataFrame(rows, columns=["anchor", "content", "doc_id", "key", "first", "last", "lead_in", "units"])
+            # Only the earliest run of a content is read again, so the others need no units.
+            out = out.sort_values(["doc_id", "key", "first"], na_position="first", ignore_index=True)
+            out["units"] = out["units"].where(~out.duplicated(["anchor", "content"]), None)
             yield out.astype({"doc_id": batch["doc_id"].dtype})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     runs = documents.select("key", "text").mapInPandas(gathered, "anchor bigint, key bigint, first int")
-    common = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # Saved, so that the join shuffles both sides anew and can split the runs of a very common anchor.
+    common = saved(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "anchors")
     chosen = runs.join(common, "anchor").groupBy("key").agg(F.collect_set("first").alias("chosen"))
     wanted = documents.join(chosen, "key")
     columns = f"anchor bigint, content bigint, doc_id {kind}, key bigint, first int, last int, lead_in int, units binary"
@@ -161,7 +178,7 @@ def lead_runs(runs: DataFrame, anchors: DataFrame, table: DataFrame) -> DataFram
     """The earliest run of each content, for the given anchors, with its ``n``."""
     leads = table.join(anchors.select("anchor"), "anchor").select("anchor", "content", "n", "lead.*")
     # Fully repeated rows share key and position; one of them stands for all.
-    return runs.drop("doc_id").join(leads, ["anchor", "content", "key", "first"]).dropDuplicates(["anchor", "content"])
+    return runs.where("units is not null").drop("doc_id").join(leads, ["anchor", "content", "key", "first"]).dropDuplicates(["anchor", "content"])
 
 
 # Windows that start this close to each other, counted back from the anchor, form a block.
@@ -192,7 +209,7 @@ def shared_blocks(runs: DataFrame, word: bool, window: int) -> DataFrame:
                 yield own.assign(block=block.astype(np.int32), core=core)
 
     cores = runs.select("anchor", "content", "lead_in", "units").mapInPandas(run, "anchor bigint, content bigint, block int, core bigint")
-    again = cores.groupBy("core").agg(F.count(F.lit(1)).alias("m")).where("m > 1").select("core")
+    again = saved(cores.groupBy("core").agg(F.count(F.lit(1)).alias("m")).where("m > 1").select("core"), "cores")
     blocks = cores.join(again, "core").groupBy("anchor", "content").agg(F.collect_set("block").alias("blocks"))
     return runs.join(blocks, ["anchor", "content"])
 

@@ -35,6 +35,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = repeats.saved(repeats.shared_blocks(leads, False, length), "shared-buckets")
     windows = repeats.window_ids(shared, False, length)
     again = windows.groupBy("front", "back").agg(F.count(F.lit(1)).alias("m")).where("m > 1").select("front", "back")
+    again = repeats.saved(again, "equal-suffixes")
     # Runs with n > 1 are settled; they were only needed to meet the others.
     single = repeats.window_ids(shared.where("n = 1"), False, length).join(again, ["front", "back"])
     return whole.union(single.select("key", "start", (F.col("start") + length).alias("end")))

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.llm.common import saved
 from fraudlens.session import new_work_dir
 
 CRLF = "\r\n"
@@ -142,6 +143,8 @@ def resolve_revisits(records: DataFrame, min_bytes: int = 1000) -> DataFrame:
     )
     # Small payloads look for no original; a key of their own spreads them over all tasks.
     key = F.when(large, F.col("payload_digest")).otherwise(F.concat(F.lit("small-"), F.coalesce(F.col("page_id"), F.lit(-1))))
+    # Saved, so that the join shuffles both sides anew and can split a very common payload.
+    originals = saved(originals, "originals")
     joined = records.withColumn("key", key).join(originals, F.col("key") == F.col("digest"), "left")
     again = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     return joined.select(
