@@ -29,7 +29,7 @@ CLASSES = 50
 OWN_WORDS = 5_000
 ENDINGS = 1_000
 # Words whose counts every task knows; the counts of all others are looked up by a join.
-KNOWN_WORDS = 100_000
+KNOWN_WORDS = 50_000
 ROUNDS = 6
 # The end of a text is a token too; white space cannot be a word.
 END = b"\n"
