@@ -35,12 +35,13 @@ def half_up_decimal(c: str | Column, precision: int = 5, scale: int = 2) -> Colu
 def pct_rate(numerator: str | Column, denominator: str | Column, precision: int = 5, scale: int = 2) -> Column:
     """``100 * numerator / denominator`` as a decimal rounded half up; null on a zero divisor.
 
-    The division is done in decimals, so the rounding is exact rather than
-    subject to binary floating point.
+    Both are whole numbers. The rounding is done on the integer quotient, so
+    a rate just below a half is never rounded twice.
     """
-    num = col_of(numerator).cast("decimal(38,0)") * F.lit(100)
-    den = col_of(denominator).cast("decimal(38,0)")
-    return F.try_divide(num, den).cast(f"decimal({precision},{scale})")
+    num, den = col_of(numerator).cast("bigint"), col_of(denominator).cast("bigint")
+    scaled = num * (2 * 100 * 10**scale) + den
+    whole = F.round((scaled - scaled % (den * 2)) / (den * 2))
+    return F.when(den != 0, (whole / float(10**scale)).cast(f"decimal({precision},{scale})"))
 
 
 def safe_div(numerator: str | Column, denominator: str | Column, default: float | None = 0.0) -> Column:

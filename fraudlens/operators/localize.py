@@ -19,9 +19,6 @@ from fraudlens.functions.expr import col_of, keyed_hash64, keyed_pick, keyed_uni
 # Letters used in Canadian postal codes (D, F, I, O, Q and U never occur).
 POSTAL_LETTERS = "ABCEGHJKLMNPRSTVWXYZ"
 
-# Largest pool accepted for the scalar-subquery lookup; larger pools need a join.
-MAX_POOL_ROWS = 100_000
-
 
 def city_pool_array(city_pool: DataFrame) -> Column:
     """The city names, sorted, as one array value."""
@@ -36,12 +33,6 @@ def merchant_pool_map(merchant_pool: DataFrame) -> Column:
     return per_cat.agg(F.map_from_entries(F.collect_list(F.struct("category", "names"))).alias("pool")).scalar()
 
 
-def check_pool_size(pool: DataFrame, what: str) -> None:
-    n = pool.count()
-    if n > MAX_POOL_ROWS:
-        raise ValueError(f"{what} has {n} rows; the lookup expects at most {MAX_POOL_ROWS}")
-
-
 def postal_code(key: str | Column, salt: str = "postal") -> Column:
     """``A1A1A1``: six characters alternating letter and digit, from one keyed 64-bit hash.
 
@@ -79,11 +70,9 @@ def localize(
 ) -> DataFrame:
     """Add ``city_ca``, ``postal_code``, jittered coordinates, ``dist_km``, ``amount_cad``, ``merchant_ca``.
 
-    Expects a clean ``category`` and a ``province_code``. The pools become
-    plan literals, so their size is checked first.
+    Expects a clean ``category`` and a ``province_code``. The pools are
+    fixed lists of names, which become values of the plan.
     """
-    check_pool_size(city_pool, "city_pool")
-    check_pool_size(merchant_pool, "merchant_pool")
     cities = city_pool_array(city_pool)
     pools = merchant_pool_map(merchant_pool)
     base_lat, base_long = C.province_centroid("province_code")

@@ -55,8 +55,18 @@ def _visible(spark: SparkSession, root: str, folder: str, done: set[int]) -> Dat
     return df.filter(F.col("batch").isin(sorted(done)))
 
 
-def merge_batch(spark: SparkSession, root: str, batch_rows: DataFrame, batch: int) -> bool:
-    """Merge one batch into the store; returns False when it was merged before."""
+def last_merged_row(spark: SparkSession, root: str) -> int | None:
+    """The largest ``row_id`` that merged batches cover."""
+    if not merged_batches(spark, root):
+        return None
+    return spark.read.parquet(join_path(root, "manifest")).agg(F.max("last_row_id")).first()[0]
+
+
+def merge_batch(spark: SparkSession, root: str, batch_rows: DataFrame, batch: int, last_row_id: int | None = None) -> bool:
+    """Merge one batch into the store; returns False when it was merged before.
+
+    ``last_row_id`` is the end of the ``row_id`` range that the batch covers (default: its largest one).
+    """
     done = merged_batches(spark, root)
     if batch in done:
         log.info("batch %d already merged; nothing to do", batch)
@@ -74,7 +84,9 @@ def merge_batch(spark: SparkSession, root: str, batch_rows: DataFrame, batch: in
             .partitionBy("batch")
             .parquet(join_path(root, folder))
         )
-    marker = spark.createDataFrame([(batch,)], "batch int")
+    if last_row_id is None:
+        last_row_id = batch_rows.agg(F.max("row_id")).first()[0]
+    marker = spark.createDataFrame([(batch, last_row_id)], "batch int, last_row_id bigint")
     marker.write.mode("append").parquet(join_path(root, "manifest"))
     return True
 
@@ -93,15 +105,20 @@ def store_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_all(spark: SparkSession, root: str, raw: DataFrame, batches: int = 10, stop_after: int | None = None) -> DataFrame:
-    """Merge the batches of ``raw`` in order, resuming after the last merged one.
+    """Merge ``raw`` in ``batches`` consecutive ``row_id`` ranges, going on behind the last merged row.
 
+    The number of batches may differ from that of an earlier, stopped merge.
     ``stop_after`` merges at most that many new batches (to model a stop).
     """
-    staged = assign_batches(raw, batches)
-    merged_now = 0
-    for k in range(batches):
-        if stop_after is not None and merged_now >= stop_after:
-            break
-        if merge_batch(spark, root, staged.filter(F.col("batch") == k).drop("batch"), k):
-            merged_now += 1
+    lo, hi = raw.agg(F.min("row_id"), F.max("row_id")).first()
+    if lo is None:
+        return store_view(spark, root)
+    done = last_merged_row(spark, root)
+    done = lo - 1 if done is None else done
+    number = max(merged_batches(spark, root), default=-1) + 1
+    ends = [lo + (hi - lo + 1) * (k + 1) // batches - 1 for k in range(batches)]
+    for end in [e for e in ends if e > done][:stop_after]:
+        # Literal bounds reach the scan, so each batch reads its own part of the feed.
+        merge_batch(spark, root, raw.where(F.col("row_id").between(done + 1, end)), number, end)
+        number, done = number + 1, end
     return store_view(spark, root)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.functions import columns as C
-from fraudlens.functions.expr import np_round
+from fraudlens.functions.expr import np_round, pct_rate
 from fraudlens.operators import features as FE
 from fraudlens.operators.clean import dedup_keep_first, require_columns
 from fraudlens.operators.indexing import dense_index
@@ -136,3 +136,8 @@ def test_required_columns_are_listed(spark):
     df = spark.createDataFrame([(1,)], "a int")
     with pytest.raises(KeyError, match=r"\['b', 'c'\]"):
         require_columns(df, ["a", "b", "c"], "here")
+
+
+def test_rates_are_rounded_once(spark):
+    rows = spark.createDataFrame([(227, 40177), (1, 200), (1, 8), (0, 5), (3, 0), (7, 7)], "f int, n int")
+    assert [str(r[0]) for r in rows.select(pct_rate("f", "n")).collect()] == ["0.56", "0.50", "12.50", "0.00", "None", "100.00"]

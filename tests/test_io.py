@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from fraudlens.plans import io
+from fraudlens.plans import io, publish
 from fraudlens.plans.pipeline import star_for
 from fraudlens.sources import batches, tables, warehouse
 from tests.oracle import assert_matches, duck
@@ -72,6 +72,33 @@ def test_merge_is_independent_of_batches_reruns_and_resumes(spark, odd):
     assert resumed.agg(F.sum("received_count")).collect()[0][0] == raw.count()
 
 
+def test_merge_resumes_with_another_number_of_batches(spark, odd):
+    raw = tables.card_txns(spark, odd)
+    root = tempfile.mkdtemp(prefix="m4-")
+    batches.merge_all(spark, root, raw, 10, stop_after=4)
+    _same_rows(batches.merge_all(spark, tempfile.mkdtemp(prefix="m1-"), raw, 1), batches.merge_all(spark, root, raw, 5))
+
+
+def test_run_without_usable_scores_clears_its_version(spark):
+    """Scores made up for the test: the second run of a version has null probabilities only."""
+    at = "timestamp_ntz'2020-07-01 00:00:00'"
+    scores = spark.sql(
+        f"SELECT 't1' trans_num, 1L run_id, 'm' model_version, 0.5D fraud_prob, {at} scored_at"
+        f" UNION ALL SELECT 't1', 2L, 'm', CAST(NULL AS DOUBLE), {at}"
+        f" UNION ALL SELECT 't1', 1L, 'other', 0.5D, {at}"
+    )
+    labels = spark.sql("SELECT 't1' trans_num, 0 is_fraud, 1L row_id")
+    path = tempfile.mkdtemp(prefix="pub-") + "/predictions"
+    assert warehouse.replace_model_version(spark, path, scores, labels, "other", 1) == 1
+    assert warehouse.replace_model_version(spark, path, scores, labels, "m", 1) == 1
+    assert warehouse.replace_model_version(spark, path, scores, labels, "m", 2) == 0
+    assert [r.model_version for r in spark.read.parquet(path).collect()] == ["other"]
+
+
+def test_drill_through_returns_every_fact_row(spark, sf0001):
+    assert publish.drill_through(spark, sf0001).count() == star_for(spark, sf0001).fact_transaction.count()
+
+
 def test_raw_csv_scan_reads_the_feed_with_declared_types(spark, sf0001):
     from fraudlens.sources import csv_io
 
