@@ -31,6 +31,9 @@ REMEMBERED = 400_000
 BITS = 22
 OPEN = (1 << BITS) - 1
 BREAK = "\ud800"
+# Seams met last are kept in a table with this many bits of places, found by a multiplied key.
+SLOT_BITS = 20
+SPREAD = 0x1E3779B97F4A7C15
 
 
 class Vocabulary:
@@ -92,7 +95,7 @@ def suffix_order(codes: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes sorted by their first ``depth`` characters."""
     rank, width = _heads(codes), 3
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         if width >= depth:
             return order
         dense = np.empty_like(rank)
@@ -116,6 +119,8 @@ class Encoder:
         beyond = np.where(np.arange(3) < self.lengths[:, None], head, (1 << 21) - 1)
         self.heads = [h[:, 0] << 42 | h[:, 1] << 21 | h[:, 2] for h in (head, beyond)]
         self.seams = _Seams(self)
+        self.met = np.full(1 << SLOT_BITS, -1, np.int64)
+        self.fits = np.zeros(1 << SLOT_BITS, bool)
         self.known: dict[str, bytes] = {}
 
     def _bound(self, text, order, chosen, low, high, upper: bool) -> np.ndarray:
@@ -144,37 +149,57 @@ class Encoder:
     def text(self, number: int) -> str:
         return self.pieces[number] if number < len(self.pieces) else chr(number - len(self.pieces))
 
-    def edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and piece number of every occurrence, sorted by end, long pieces first."""
+    def edges(self, codes: np.ndarray, began: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and piece number of every occurrence, by the end's place in its word, then by end, long pieces first."""
         order = suffix_order(codes, self.depth)
         low, high = self.ranges(codes, order)
         counts = high - low
         piece = np.repeat(np.arange(len(counts)), counts)
         start = order[np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)]
         length = self.lengths[piece]
-        by_end = np.argsort((start + length) * (self.depth + 1) - length)
-        return start[by_end], (start + length)[by_end], piece[by_end]
+        end = start + length
+        place = end - began[start]
+        by_place = np.argsort((place * (len(codes) + 1) + end) * (self.depth + 1) - length)
+        return start[by_place], end[by_place], piece[by_place]
 
     def _relax(self, units: list[str]) -> None:
         # A lone surrogate never comes in a text, so no piece crosses it.
         codes = np.frombuffer((BREAK.join(units) + BREAK).encode("utf-32-le", "surrogatepass"), np.int32)
-        starts, ends, numbers = self.edges(codes)
-        first = np.searchsorted(ends, np.arange(1, len(codes) + 2)).tolist()
-        starts, numbers, seams = starts.tolist(), numbers.tolist(), self.seams
-        # The last piece of the encoding of each beginning, shifted to form keys of seams.
-        last = [OPEN << BITS] * (len(codes) + 1)
-        outside, stop = len(self.pieces), ord(BREAK)
-        for at, char in enumerate(codes.tolist()):
-            if char == stop:
-                continue
-            for edge in range(first[at], first[at + 1]):
-                number = numbers[edge]
-                if seams[last[starts[edge]] | number]:
-                    break
-            else:
-                number = outside + char
-            last[at + 1] = number << BITS
-        self._remember(units, np.array(last) >> BITS)
+        sizes = np.array([len(u) + 1 for u in units])
+        began = np.repeat(np.cumsum(sizes) - sizes, sizes)
+        starts, ends, numbers = self.edges(codes, began)
+        # The last piece of the encoding of each beginning; a character outside the vocabulary stands for itself.
+        last = np.full(len(codes) + 1, OPEN, np.int64)
+        last[1:] = np.where(codes == ord(BREAK), OPEN, len(self.pieces) + codes.astype(np.int64))
+        # All words are relaxed at once, place by place.
+        steps = np.flatnonzero(np.diff(ends - began[starts])) + 1
+        for low, high in zip([0, *steps.tolist()], [*steps.tolist(), len(ends)]):
+            end, number = ends[low:high], numbers[low:high]
+            chosen = self._longest_fit(last[starts[low:high]] << BITS | number, end)
+            last[end[chosen]] = number[chosen]
+        self._remember(units, last)
+
+    def _longest_fit(self, keys: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Of the edges to each end, the first whose seam the model keeps."""
+        slots = (keys * SPREAD & (1 << 62) - 1) >> 62 - SLOT_BITS
+        met = self.met[slots] == keys
+        sure = np.flatnonzero(met & self.fits[slots])
+        sure = sure[np.diff(ends[sure], prepend=-1) != 0]
+        if met.all():
+            return sure
+        # Seams not met lately matter only before a longer piece that is sure to fit.
+        group = np.cumsum(np.diff(ends, prepend=-1) != 0) - 1
+        best = np.full(group[-1] + 1, len(ends))
+        best[group[sure]] = sure
+        done = -1
+        for i in np.flatnonzero(~met & (np.arange(len(ends)) < best[group])).tolist():
+            if group[i] != done:
+                key, slot = int(keys[i]), slots[i]
+                self.met[slot], self.fits[slot] = key, self.seams[key]
+                if self.fits[slot]:
+                    done = group[i]
+                    best[done] = i
+        return best[best < len(ends)]
 
     def _remember(self, units: list[str], last: np.ndarray) -> None:
         """Walk all words back from their ends at once and keep their ids."""
