@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"
 UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-# Characters indexed at a time, and encoded words remembered by a task.
-INDEX_CHARS = 200_000
-REMEMBERED = 400_000
+# Characters of texts encoded at a time, characters of new words indexed at a time, and encoded words remembered.
+TEXT_CHARS = 1_000_000
+INDEX_CHARS = 100_000
+REMEMBERED = 200_000
 # Numbers of pieces, and of single characters outside the vocabulary, take this many bits.
 BITS = 22
 OPEN = (1 << BITS) - 1
@@ -277,8 +278,8 @@ def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFram
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = encoder_for(vocabulary)
         for batch in batches:
-            for i in range(0, len(batch), 1000):
-                part = batch.iloc[i : i + 1000]
+            chars = np.cumsum([len(t) if t else 0 for t in batch["text"]])
+            for _, part in batch.groupby(chars // TEXT_CHARS, sort=False):
                 yield part.assign(token_ids=encoder.encode(part["text"].tolist()))
 
     return docs.mapInPandas(run, _with(docs, "token_ids", "array<int>"))
