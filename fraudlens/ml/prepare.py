@@ -23,12 +23,14 @@ def with_time_position(df: DataFrame, ts: str = "trans_date_trans_time", tie: st
     return dense_index(df, [ts, tie], minute_bucket(ts), "time_position")
 
 
-def assign_split(df: DataFrame, train_share: float = TRAIN_SHARE, fit_share: float = FIT_SHARE) -> DataFrame:
+def assign_split(
+    df: DataFrame, train_share: float = TRAIN_SHARE, fit_share: float = FIT_SHARE, tie: str = "transaction_id"
+) -> DataFrame:
     """Add ``time_position``, ``is_test`` (last 20% by time) and ``is_fit`` (first 80% of train).
 
     Cut-offs are ``floor(share * n)`` computed from the row count.
     """
-    pos = with_time_position(df)
+    pos = with_time_position(df, tie=tie)
     n = df.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
     n_train = F.floor(n * F.lit(train_share)).cast("bigint")
     n_fit = F.floor(n_train * F.lit(fit_share)).cast("bigint")

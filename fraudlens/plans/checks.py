@@ -9,7 +9,8 @@ from fraudlens.functions import columns as C
 from fraudlens.functions import lookups as L
 from fraudlens.operators import features as FE
 from fraudlens.operators import quality
-from fraudlens.plans.pipeline import KEPT_ROWS_SQL, kept_transactions, star_for
+from fraudlens.operators.clean import dedup_keep_first
+from fraudlens.plans.pipeline import KEPT_ROWS_SQL, star_for
 from fraudlens.session import configure
 from fraudlens.sources import tables
 
@@ -68,7 +69,7 @@ def column_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean categories unknown to the fraud-type mapping, with their kept-row counts."""
     configure(spark)
-    kept = kept_transactions(tables.card_txns(spark, data_dir).select("trans_num", "row_id", "category"))
+    kept = dedup_keep_first(tables.card_txns(spark, data_dir).select("trans_num", "row_id", "category"))
     cats = kept.select(C.clean_text_lower("category").alias("category")).filter(F.col("category").isNotNull())
     return (
         cats.filter(~F.col("category").isin(L.KNOWN_CATEGORIES))

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions import lookups as L
 from fraudlens.ml import prepare as MP
-from fraudlens.plans.pipeline import kept_transactions, star_for
+from fraudlens.operators.clean import dedup_keep_first
+from fraudlens.plans.pipeline import star_for
 from fraudlens.session import configure
 from fraudlens.sources import tables
 
 
 def split_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    kept = kept_transactions(tables.card_txns(spark, data_dir).select("trans_num", "row_id", "trans_date_trans_time", "is_fraud"))
-    return MP.assign_split(kept)
+    # row_id breaks ties as transaction_id would, so the rows need no numbering of their own.
+    kept = dedup_keep_first(tables.card_txns(spark, data_dir).select("trans_num", "row_id", "trans_date_trans_time", "is_fraud"))
+    return MP.assign_split(kept, tie="row_id")
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fraudlens.functions import columns as C
+from fraudlens.functions import lookups as L
 from fraudlens.functions.expr import pct_rate
+from fraudlens.operators.clean import dedup_keep_first
 from fraudlens.plans.pipeline import KEPT_ROWS_SQL, Star, star_for
+from fraudlens.sources import tables
 
 def is_fraud() -> Column:
     return F.col("is_fraud") == 1
@@ -92,6 +96,18 @@ def fraud_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud_by_province_of(star_for(spark, data_dir))
 
 
+def fraud_rate_by_city_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, frauds and rate per size of the cardholder's city, largest cities first."""
+    kept = dedup_keep_first(tables.card_txns(spark, data_dir).select("trans_num", "row_id", "city_pop", "is_fraud"))
+    tiers = F.array(*[F.lit(label) for _, label in L.CITY_TIERS], F.lit(L.SMALL_TOWN))
+    return (
+        kept.groupBy(C.city_tier("city_pop").alias("city_tier"))
+        .agg(F.count(F.lit(1)).alias("total_transactions"), F.count_if(is_fraud()).alias("fraud_count"))
+        .select("city_tier", "total_transactions", "fraud_count", rate_col())
+        .orderBy(F.array_position(tiers, F.col("city_tier")))
+    )
+
+
 def peak_fraud_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of day: transactions, frauds, rate and share of all fraud."""
     star = star_for(spark, data_dir)
@@ -255,3 +271,17 @@ SELECT count(*)::BIGINT AS total_transactions, sum(is_fraud)::BIGINT AS fraud_co
        ((20000 * sum(is_fraud) + count(*)) // (2 * count(*))) / 100.0 AS fraud_pct
 FROM txn
 """
+
+FRAUD_RATE_BY_CITY_TIER_SQL = r"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY trans_num ORDER BY row_id) AS rn_ FROM card_txns
+),
+per AS (
+    SELECT CASE WHEN city_pop >= 1000000 THEN 0 WHEN city_pop >= 100000 THEN 1 WHEN city_pop >= 30000 THEN 2 ELSE 3 END AS o,
+           count(*) AS n, count(*) FILTER (WHERE is_fraud = 1) AS f
+    FROM ranked WHERE rn_ = 1 GROUP BY o
+)
+SELECT ['Metro', 'Large City', 'Mid City', 'Small Town'][o + 1] AS city_tier, n AS total_transactions, f AS fraud_count,
+       (((20000 * f + n) // (2 * n)) / 100)::DECIMAL(5, 2) AS fraud_rate_pct
+FROM per ORDER BY o
+"""
