@@ -8,18 +8,17 @@ folder); every query below reads those saved artefacts.
 from __future__ import annotations
 
 import datetime as _dt
-import json
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions import lookups as L
 from fraudlens.ml import explain as X
 from fraudlens.ml import score as S
 from fraudlens.ml import train as TR
-from fraudlens.ml.prepare import class_weights
 from fraudlens.ml.smote import smote
+from fraudlens.operators.metrics import threshold_sweep
 from fraudlens.plans import evaluation
 from fraudlens.plans.pipeline import star_for
 from fraudlens.session import join_path, new_work_dir
@@ -54,8 +53,19 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_fraud_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three models compared on the test period; the best PR-AUC wins."""
-    return TR.comparison(trained(spark, data_dir))
+    """The three models compared on the test period; the best PR-AUC wins.
+
+    The comparison, the winner's threshold curve and its model card are written next to the models.
+    """
+    t = trained(spark, data_dir)
+    comparison = TR.comparison(t)
+    scores = t.test_scores.withColumnRenamed("model", "model_version").join(t.matrix.select("trans_num", "amount_cad"), "trans_num")
+    champion = evaluation.champion_of(scores, versions=TR.MODEL_NAMES).collect()[0]
+    of_winner = scores.filter(F.col("model_version") == champion["winner_version"])
+    csv_io.write_csv(comparison, join_path(t.root, "model_comparison_csv"))
+    csv_io.write_csv(threshold_sweep(spark, of_winner), join_path(t.root, "threshold_curve_csv"))
+    write_card(spark, t, comparison.filter(F.col("is_winner") == 1).collect()[0], champion)
+    return comparison
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,54 +135,51 @@ def explain_top_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.explain_top_risk(_contribs(spark, data_dir))
 
 
-def model_card(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record describing the deployed model; also written as JSON next to the saved models."""
-    t = trained(spark, data_dir)
-    comp = TR.comparison(t)
-    win = comp.filter(F.col("is_winner") == 1)
-    m = t.matrix
-    periods = m.groupBy("is_test").agg(
-        F.date_format(F.min("trans_date_trans_time"), "yyyy-MM-dd").alias("a"),
-        F.date_format(F.max("trans_date_trans_time"), "yyyy-MM-dd").alias("b"), F.count(F.lit(1)).alias("n"),
+CARD_FIELDS = (
+    "model_name string, trained_on date, train_period string, test_period string, train_rows bigint, test_rows bigint, "
+    "feature_count int, features array<string>, pr_auc double, roc_auc double, f2_score double, "
+    "best_threshold_f2 double, final_threshold double, threshold_reason string, seed int"
+)
+
+
+def write_card(spark: SparkSession, t: TR.Trained, metrics: Row, champion: Row) -> DataFrame:
+    """The record of the winning model, also written as JSON next to the saved models."""
+    day = "yyyy-MM-dd"
+    periods = t.matrix.groupBy("is_test").agg(
+        F.concat_ws(
+            " to ", F.date_format(F.min("trans_date_trans_time"), day), F.date_format(F.max("trans_date_trans_time"), day)
+        ).alias("period"),
+        F.count(F.lit(1)).alias("rows"),
     )
     per = {r["is_test"]: r for r in periods.collect()}
-    champ = evaluation.champion_of(
-        t.test_scores.withColumnRenamed("model", "model_version").join(
-            m.select("trans_num", "amount_cad"), "trans_num", "inner"
-        ),
-        versions=TR.MODEL_NAMES,
-    ).collect()[0]
-    w = win.collect()[0]
-    weights = {r["label"]: r for r in class_weights(m).collect()}
+    tuned = champion["final_threshold"] == champion["best_threshold_f2"]
     card = {
-        "model_name": w["model"],
-        "trained_on": _dt.date.today().isoformat(),
-        "train_period": f"{per[0]['a']} to {per[0]['b']}",
-        "test_period": f"{per[1]['a']} to {per[1]['b']}",
-        "train_rows": int(per[0]["n"]),
-        "test_rows": int(per[1]["n"]),
+        "model_name": champion["winner_version"],
+        "trained_on": _dt.date.today(),
+        "train_period": per[0]["period"],
+        "test_period": per[1]["period"],
+        "train_rows": per[0]["rows"],
+        "test_rows": per[1]["rows"],
         "feature_count": len(L.MODEL_FEATURES),
         "features": list(L.MODEL_FEATURES),
-        "pr_auc": float(w["pr_auc"]),
-        "roc_auc": float(w["roc_auc"]),
-        "f2_score": float(w["f2_score"]),
-        "scale_pos_weight": weights[1]["pos_weight"],
-        "best_threshold_f2": float(champ["best_threshold_f2"]),
-        "final_threshold": float(champ["final_threshold"]),
-        "threshold_reason": "higher net benefit on the test period" if champ["final_threshold"] != 0.5 else "default 0.50 kept: tuning did not raise net benefit",
+        "pr_auc": metrics["pr_auc"],
+        "roc_auc": metrics["roc_auc"],
+        "f2_score": metrics["f2_score"],
+        "best_threshold_f2": champion["best_threshold_f2"],
+        "final_threshold": champion["final_threshold"],
+        "threshold_reason": "best F2 score, with a higher net benefit than 0.50" if tuned else "tuning did not raise the net benefit over 0.50",
         "seed": L.SEED,
-        "boosted_trees_kept": t.gbt_trees,
     }
-    with TR.open_text(spark, join_path(t.root, "model_card.json")) as fh:
-        fh.write(json.dumps(card))
-    row = {k: v for k, v in card.items() if k != "boosted_trees_kept"}
-    row["trained_on"] = _dt.date.fromisoformat(row["trained_on"])
-    return spark.createDataFrame(
-        [row],
-        "model_name string, trained_on date, train_period string, test_period string, train_rows bigint, test_rows bigint, "
-        "feature_count int, features array<string>, pr_auc double, roc_auc double, f2_score double, scale_pos_weight bigint, "
-        "best_threshold_f2 double, final_threshold double, threshold_reason string, seed int",
-    ).drop("scale_pos_weight")
+    record = spark.createDataFrame([card], CARD_FIELDS)
+    record.coalesce(1).write.mode("overwrite").json(join_path(t.root, f"card_{champion['winner_version']}"))
+    return record
+
+
+def model_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record describing the deployed model, the winner among the published versions."""
+    scores = evaluation.common_scored(spark, data_dir)
+    metrics = evaluation.model_comparison_of(scores).filter(F.col("is_winner") == 1).collect()[0]
+    return write_card(spark, trained(spark, data_dir), metrics, evaluation.champion_of(scores).collect()[0])
 
 
 _STATS_SAVED: set[str] = set()

@@ -14,7 +14,7 @@ from fraudlens.functions import lookups as L
 from fraudlens.ml import trees as T
 from fraudlens.ml.smote import smote
 from fraudlens.operators import metrics as M
-from fraudlens.plans import modeling, models
+from fraudlens.plans import evaluation, modeling, models
 
 
 @pytest.fixture(scope="module")
@@ -147,7 +147,25 @@ def test_stream_scores_equal_batch_scores(spark, sf001, trained):
     assert j.filter(F.abs(F.col("ml_fraud_prob") - F.col("b")) > 1e-6).count() == 0
 
 
-def test_model_card(spark, sf001):
+def test_model_card_describes_the_published_winner(spark, sf001, trained):
     card = models.model_card(spark, sf001).collect()[0]
     assert card["feature_count"] == 15 and card["features"] == L.MODEL_FEATURES
-    assert card["seed"] == 42 and " to " in card["train_period"]
+    assert card["seed"] == 42
+    winner = evaluation.model_comparison(spark, sf001).filter("is_winner = 1").collect()[0]
+    champion = evaluation.champion_model_selection(spark, sf001).collect()[0]
+    assert card["model_name"] == winner["model_version"] == champion["winner_version"]
+    assert [card[c] for c in ("pr_auc", "roc_auc", "f2_score")] == [winner[c] for c in ("pr_auc", "roc_auc", "f2_score")]
+    assert card["final_threshold"] == champion["final_threshold"]
+    split = {r["split"]: r for r in modeling.chronological_split(spark, sf001).collect()}
+    assert (card["train_rows"], card["test_rows"]) == (split["train"]["rows"], split["test"]["rows"])
+    assert card["test_period"] == f"{split['test']['first_time']:%Y-%m-%d} to {split['test']['last_time']:%Y-%m-%d}"
+    saved = spark.read.json(f"{trained.root}/card_{card['model_name']}").collect()[0]
+    assert saved["model_name"] == card["model_name"] and saved["test_rows"] == card["test_rows"]
+
+
+def test_training_writes_comparison_threshold_curve_and_card(spark, sf001, trained):
+    winner = models.train_fraud_models(spark, sf001).filter("is_winner = 1").collect()[0]
+    assert spark.read.option("header", True).csv(f"{trained.root}/model_comparison_csv").count() == 3
+    assert spark.read.option("header", True).csv(f"{trained.root}/threshold_curve_csv").count() == 178
+    card = spark.read.json(f"{trained.root}/card_{winner['model']}").collect()[0]
+    assert card["pr_auc"] == winner["pr_auc"]
