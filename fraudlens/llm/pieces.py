@@ -18,7 +18,8 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
@@ -271,29 +272,47 @@ def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
     return data.decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
+def _parts(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch that hold about ``TEXT_CHARS`` each, so that few texts are unpacked at a time."""
+    part = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False)) // TEXT_CHARS
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    for low, high in zip(cuts, cuts[1:]):
+        if low < high:
+            yield batch.slice(low, high - low)
+
+
+def _extended(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
+    """The batch with a column put last, in place of one of that name."""
+    names = [n for n in batch.schema.names if n != name]
+    return pa.RecordBatch.from_arrays([*map(batch.column, names), column], [*names, name])
+
+
 def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """Add ``token_ids`` to documents. Null and empty texts get none; repeated rows are encoded alike."""
     vocabulary = Vocabulary(model_file or default_model())
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(vocabulary)
         for batch in batches:
-            chars = np.cumsum([len(t) if t else 0 for t in batch["text"]])
-            for _, part in batch.groupby(chars // TEXT_CHARS, sort=False):
-                yield part.assign(token_ids=encoder.encode(part["text"].tolist()))
+            for part in _parts(batch, pc.utf8_length(batch.column("text"))):
+                ids = encoder.encode(part.column("text").to_pylist())
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                yield _extended(part, "token_ids", pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))))
 
-    return docs.mapInPandas(run, _with(docs, "token_ids", "array<int>"))
+    return docs.mapInArrow(run, _with(docs, "token_ids", "array<int>"))
 
 
 def decode_documents(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids``. A ``▁`` in the original text comes back as a space."""
     vocabulary = Vocabulary(model_file or default_model())
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.assign(decoded=[decode(ids, vocabulary) for ids in batch["token_ids"]])
+            for part in _parts(batch, pc.list_value_length(batch.column("token_ids"))):
+                lists = part.column("token_ids").to_numpy(zero_copy_only=False)
+                yield _extended(part, "decoded", pa.array([decode(ids, vocabulary) for ids in lists], pa.string()))
 
-    return encoded.mapInPandas(run, _with(encoded, "decoded", "string"))
+    return encoded.mapInArrow(run, _with(encoded, "decoded", "string"))
 
 
 def _with(df: DataFrame, name: str, kind: str) -> str:
