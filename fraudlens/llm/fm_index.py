@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from fraudlens.llm import repeats
 
 WORDS = 20
-# Words per index; a shard with more is indexed in several parts, never splitting an anchor's passages.
-INDEX_WORDS = 1_000_000
+# Bytes of text per index; a shard with more is indexed in several parts, never splitting an anchor's passages.
+INDEX_BYTES = 6_000_000
 # Anchors found in more different contents than this are settled by counting single windows instead.
 MAX_CONTENTS = 10_000
 
@@ -40,8 +40,8 @@ class PackedBits:
         return self.before[word] + np.bitwise_count(self.words[word] & below).astype(np.int64)
 
 
-def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Order of all suffixes, by sorting on ranks of twice the length each round."""
+def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
+    """Order of all suffixes by their first ``depth`` symbols or more, sorting on ranks of twice the length each round."""
     rank, step = text.astype(np.int64), 1
     while True:
         later = np.zeros(len(rank), np.int64)
@@ -52,15 +52,15 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         rank = np.empty_like(rank)
         rank[order] = fresh
         step *= 2
-        if fresh[-1] == len(rank) - 1 or step >= len(rank):
+        if fresh[-1] == len(rank) - 1 or step >= min(depth, len(rank)):
             return order
 
 
 class FMIndex:
-    """Backward search over a text of symbols 0 to ``size - 1``; symbol 0 ends every passage."""
+    """Backward search for strings of up to ``depth`` symbols in a text of numbered symbols; symbol 0 ends every passage."""
 
-    def __init__(self, text: np.ndarray):
-        self.order = suffix_array(text)
+    def __init__(self, text: np.ndarray, depth: int):
+        self.order = suffix_array(text, depth)
         size = int(text.max()) + 1
         self.starts = np.concatenate(([0], np.cumsum(np.bincount(text, minlength=size))))
         level = text[self.order - 1]
@@ -82,13 +82,17 @@ class FMIndex:
         """Bounds after putting a symbol before the matched string."""
         return self.starts[symbols] + self._descend(symbols, at) - self.bases[symbols]
 
-    def search(self, text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Suffix ranges of the strings of ``length`` symbols at the given starts of ``text``."""
+    def search(self, text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of the strings of ``length`` symbols at the given starts of ``text`` occur again, and their suffix ranges."""
+        found = np.arange(len(starts))
         low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.order))
         for i in reversed(range(length)):
-            symbols = text[starts + i]
+            symbols = text[starts[found] + i]
             low, high = self.extend(symbols, low), self.extend(symbols, high)
-        return low, high
+            # What occurs once will not occur more often when it grows.
+            again = high - low > 1
+            found, low, high = found[again], low[again], high[again]
+        return found, low, high
 
 
 def earlier_windows(passages: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,17 +107,16 @@ def earlier_windows(passages: list[np.ndarray], length: int) -> tuple[np.ndarray
     owner = np.repeat(np.arange(len(sizes)), counts)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     starts = firsts[owner] + offset
-    index = FMIndex(text)
-    low, high = index.search(text, starts, length)
-    many = high - low > 1
-    low, back = np.unique(low[many], return_inverse=True)
+    index = FMIndex(text, length)
+    many, low, high = index.search(text, starts, length)
+    low, back = np.unique(low, return_inverse=True)
     if not len(low):
         return owner[:0], offset[:0]
     bounds = np.empty(2 * len(low), np.int64)
     bounds[::2] = low
-    bounds[1::2][back] = high[many]
+    bounds[1::2][back] = high
     earliest = np.minimum.reduceat(np.append(index.order, len(text)), bounds)[::2]
-    found = np.flatnonzero(many)[earliest[back] < starts[many]]
+    found = many[earliest[back] < starts[many]]
     return owner[found], offset[found]
 
 
@@ -122,23 +125,23 @@ def _search_shards(leads: DataFrame, length: int) -> DataFrame:
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["doc_id", "key", "first"], na_position="first", ignore_index=True)
-        row, offset = earlier_windows([np.frombuffer(u, np.uint64) for u in frame["units"]], length)
+        row, offset = earlier_windows([repeats.units_of(repeats.text_bytes(u), True) for u in frame["units"]], length)
         start = (frame["first"].to_numpy()[row] + offset).astype(np.int32)
         return pd.DataFrame({"key": frame["key"].to_numpy()[row], "start": start, "end": start + length})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, words = [], 0
+        held, size = [], 0
         for batch in batches:
             held.append(batch)
-            words += int(batch["units"].str.len().sum()) // 8
-            if words > INDEX_WORDS:
+            size += int(batch["units"].str.len().sum())
+            if size > INDEX_BYTES:
                 frame = pd.concat(held, ignore_index=True)
                 # The last anchor may go on in the next batch.
                 whole = frame["anchor"] != frame["anchor"].iloc[-1]
                 if whole.any():
                     yield search(frame[whole])
                 held = [frame[~whole]]
-                words = int(held[0]["units"].str.len().sum()) // 8
+                size = int(held[0]["units"].str.len().sum())
         if held and len(frame := pd.concat(held, ignore_index=True)):
             yield search(frame)
 
@@ -148,7 +151,7 @@ def _search_shards(leads: DataFrame, length: int) -> DataFrame:
 
 def earlier_spans(docs: DataFrame, length: int = WORDS) -> DataFrame:
     """``key, start, end``: word ranges made of windows whose words also start earlier."""
-    runs = repeats.contested_runs(docs, repeats.word_units, length)
+    runs = repeats.contested_runs(docs, True, length)
     table = repeats.contents(runs)
     later = runs.select("anchor", "content", "key", "first", "last").join(
         table.where("n > 1").select("anchor", "content", "lead"), ["anchor", "content"]

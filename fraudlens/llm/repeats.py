@@ -14,11 +14,10 @@ an id stay apart; fully repeated rows share a key and are judged alike.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,27 +36,24 @@ def _mix(h: np.ndarray) -> np.ndarray:
 _BYTES = _mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(_STEP))
 
 
-def byte_units(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode("utf-8"), np.uint8)
+_SPACES = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 
 
-class _WordHashes(dict):
-    """Hashes of the words met last; common words need no hashing again."""
+def text_bytes(text: str | bytes | None) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-8") if isinstance(text, str) else text or b"", np.uint8)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 400_000:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
 
+def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of every word and the byte behind it; words are split at ASCII white space."""
+    outside = np.ones(len(data) + 2, np.int8)
+    outside[1:-1] = _SPACES[data]
+    change = np.diff(outside)
+    return np.flatnonzero(change == -1), np.flatnonzero(change == 1)
 
-_word_hashes = _WordHashes()
 
-
-def word_units(text: str | None) -> np.ndarray:
-    """One hash per word; words are split at ASCII white space and otherwise unchanged."""
-    words = (text or "").encode("utf-8").split()
-    return np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
+def units_of(data: np.ndarray, word: bool) -> np.ndarray:
+    """The bytes themselves, or one hash per word."""
+    return stretch_hashes(prefix_sums(data), *word_bounds(data)) if word else data
 
 
 def prefix_sums(units: np.ndarray) -> np.ndarray:
@@ -109,58 +105,70 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
 
 
-def contested_runs(docs: DataFrame, units: Callable, window: int) -> DataFrame:
+def _gathered(batches: Iterator[pd.DataFrame], word: bool, window: int) -> Iterator[pd.DataFrame]:
+    """Anchor, document and first window start of every run, some 100,000 at a time."""
+    names, parts, rows = ["anchor", "key", "first"], [], 0
+    for batch in batches:
+        for key, text in zip(batch["key"].tolist(), batch["text"]):
+            first, _, anchor, _ = anchor_runs(prefix_sums(units_of(text_bytes(text), word)), window)
+            parts.append((anchor.view(np.int64), np.full(len(first), key), first.astype(np.int32)))
+            rows += len(first)
+            if rows > 100_000:
+                yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*parts)))))
+                parts, rows = [], 0
+    if rows:
+        yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*parts)))))
+
+
+def _described(batch: pd.DataFrame, word: bool, window: int) -> pd.DataFrame:
+    """The ``chosen`` runs of a batch of documents, with the spanned text of the earliest run of each content."""
+    parts = []
+    for row, (text, chosen) in enumerate(zip(batch["text"], batch["chosen"])):
+        data = text_bytes(text)
+        begin, end = word_bounds(data) if word else (None, None)
+        sums = prefix_sums(units_of(data, word))
+        keep = np.isin((found := anchor_runs(sums, window))[0], chosen)
+        first, last, anchor, at = (column[keep] for column in found)
+        content = stretch_hashes(sums, first, last + window)
+        low, high = (begin[first], end[last + window - 1]) if word else (first, last + window)
+        parts.append((np.full(len(first), row), anchor.view(np.int64), content.view(np.int64), first, last, at - first, low, high))
+    names = ["row", "anchor", "content", "first", "last", "lead_in", "low", "high"]
+    out = pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*parts)))))
+    for name in ("doc_id", "key"):
+        out[name] = batch[name].to_numpy()[out["row"]]
+    # Only the earliest run of a content is read again, so the others need no text.
+    out = out.sort_values(["doc_id", "key", "first"], na_position="first", ignore_index=True)
+    earliest = np.flatnonzero(~out.duplicated(["anchor", "content"]))
+    units = np.full(len(out), None, object)
+    row, texts = -1, batch["text"].tolist()
+    for i, own, low, high in zip(earliest.tolist(), *(out[c].to_numpy()[earliest].tolist() for c in ("row", "low", "high"))):
+        if own != row:
+            row, data = own, texts[own].encode("utf-8")
+        units[i] = data[low:high]
+    return out.assign(units=units).astype({"doc_id": batch["doc_id"].dtype})
+
+
+def contested_runs(docs: DataFrame, word: bool, window: int) -> DataFrame:
     """All runs whose anchor occurs at least twice.
 
     Returns ``anchor, content`` (hash of all units the run spans), ``doc_id,
     key, first, last, lead_in`` (units before the anchor) and ``units``, the
-    spanned units as binary (null on runs that cannot be the earliest of their content).
+    spanned text as binary (null on runs that cannot be the earliest of their content).
     """
     documents = keyed(docs)
-
-    def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, text in zip(batch["key"], batch["text"]):
-                first, _, anchor, _ = anchor_runs(prefix_sums(units(text)), window)
-                if len(first):
-                    yield pd.DataFrame({"anchor": anchor.view(np.int64), "key": key, "first": first.astype(np.int32)})
-
-    def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts, rows = [], 0
-        for part in anchors(batches):
-            parts.append(part)
-            rows += len(part)
-            if rows > 100_000:
-                yield pd.concat(parts)
-                parts, rows = [], 0
-        if parts:
-            yield pd.concat(parts)
+    columns = f"anchor bigint, content bigint, doc_id {docs.schema['doc_id'].dataType.simpleString()}, key bigint, first int, last int, lead_in int, units binary"
+    names = [c.split()[0] for c in columns.split(", ")]
 
     def spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc_id, key, text, chosen in zip(batch["doc_id"], batch["key"], batch["text"], batch["chosen"]):
-                seq = units(text)
-                sums = prefix_sums(seq)
-                keep = np.isin((found := anchor_runs(sums, window))[0], chosen)
-                first, last, anchor, at = (column[keep] for column in found)
-                content = stretch_hashes(sums, first, last + window).view(np.int64)
-                for a, c, i, j, p in zip(*(x.tolist() for x in (anchor.view(np.int64), content, first, last, at))):
-                    rows.append((a, c, doc_id, key, i, j, p - i, seq[i : j + window].tobytes()))
-            out = pd.DataFrame(rows, columns=["anchor", "content", "doc_id", "key", "first", "last", "lead_in", "units"])
-            # Only the earliest run of a content is read again, so the others need no units.
-            out = out.sort_values(["doc_id", "key", "first"], na_position="first", ignore_index=True)
-            out["units"] = out["units"].where(~out.duplicated(["anchor", "content"]), None)
-            yield out.astype({"doc_id": batch["doc_id"].dtype})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    runs = documents.select("key", "text").mapInPandas(gathered, "anchor bigint, key bigint, first int")
+            if len(batch):
+                yield _described(batch, word, window)[names]
+
+    runs = documents.select("key", "text").mapInPandas(lambda b: _gathered(b, word, window), "anchor bigint, key bigint, first int")
     # Saved, so that the join shuffles both sides anew and can split the runs of a very common anchor.
     common = saved(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "anchors")
     chosen = runs.join(common, "anchor").groupBy("key").agg(F.collect_set("first").alias("chosen"))
-    wanted = documents.join(chosen, "key")
-    columns = f"anchor bigint, content bigint, doc_id {kind}, key bigint, first int, last int, lead_in int, units binary"
-    return saved(wanted.mapInPandas(spans, columns), "contested-runs")
+    return saved(documents.join(chosen, "key").mapInPandas(spans, columns), "contested-runs")
 
 
 def contents(runs: DataFrame) -> DataFrame:
@@ -191,13 +199,11 @@ def shared_blocks(runs: DataFrame, word: bool, window: int) -> DataFrame:
     All windows of a block share all but a few units. Where these occur once,
     no window of the block occurs again.
     """
-    dtype = np.uint64 if word else np.uint8
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = []
             for i, (packed, lead_in) in enumerate(zip(batch["units"], batch["lead_in"])):
-                sums = prefix_sums(np.frombuffer(packed, dtype))
+                sums = prefix_sums(units_of(text_bytes(packed), word))
                 last = len(sums) - 1 - window
                 block = np.arange((lead_in - last) // BLOCK, lead_in // BLOCK + 1)
                 start = lead_in - block * BLOCK
@@ -221,13 +227,13 @@ def window_ids(runs: DataFrame, word: bool, window: int) -> DataFrame:
     windows that start alike are in one bucket, which the identifier found half
     a window further on splits into buckets of equal windows.
     """
-    dtype, half = (np.uint64 if word else np.uint8), window // 2
+    half = window // 2
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = []
             for i, (packed, lead_in, blocks) in enumerate(zip(batch["units"], batch["lead_in"], batch["blocks"])):
-                sums = prefix_sums(np.frombuffer(packed, dtype))
+                sums = prefix_sums(units_of(text_bytes(packed), word))
                 starts = np.arange(len(sums) - window)
                 starts = starts[np.isin((lead_in - starts) // BLOCK, blocks)]
                 front = stretch_hashes(sums, starts, starts + half).view(np.int64)

@@ -25,7 +25,7 @@ LENGTH = 400
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``key, start, end``: byte ranges made of strings of ``length`` bytes that also start elsewhere."""
-    runs = repeats.contested_runs(docs, repeats.byte_units, length)
+    runs = repeats.contested_runs(docs, False, length)
     table = repeats.contents(runs)
     settled = runs.select("anchor", "content", "key", "first", "last").join(
         table.where("n > 1").select("anchor", "content"), ["anchor", "content"]
@@ -53,7 +53,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             rows = []
             for text, starts, ends in zip(batch["text"], batch["starts"], batch["ends"]):
-                data = repeats.byte_units(text)
+                data = repeats.text_bytes(text)
                 gone = repeats.removed_mask(len(data), starts, ends)
                 kept = data[~gone].tobytes()
                 spans = np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)
@@ -77,7 +77,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
         kept = []
         for text, start, end in zip(texts, starts, ends):
-            data = repeats.byte_units(text)
+            data = repeats.text_bytes(text)
             kept.append(data[~repeats.removed_mask(len(data), start, end)].tobytes().decode("utf-8", "ignore"))
         return pd.Series(kept, dtype=object)
 

@@ -94,10 +94,12 @@ def test_earlier_passages(docs, texts, monkeypatch, most):
 def test_backward_search():
     rng = np.random.default_rng(1)
     text = np.append(rng.integers(1, 4, 500), 0)
-    index = fm_index.FMIndex(text)
-    low, high = index.search(text, np.arange(490), 5)
+    index = fm_index.FMIndex(text, 5)
+    again, low, high = index.search(text, np.arange(490), 5)
     found = Counter(tuple(text[i : i + 5]) for i in range(496))
-    assert [found[tuple(text[i : i + 5])] for i in range(490)] == (high - low).tolist()
+    counts = np.array([found[tuple(text[i : i + 5])] for i in range(490)])
+    assert again.tolist() == np.flatnonzero(counts > 1).tolist()
+    assert (high - low).tolist() == counts[again].tolist()
 
 
 def test_quality_measures(docs, texts):
