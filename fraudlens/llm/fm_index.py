@@ -154,13 +154,14 @@ def earlier_spans(docs: DataFrame, length: int = WORDS) -> DataFrame:
     runs = repeats.contested_runs(docs, True, length)
     table = repeats.contents(runs)
     later = runs.select("anchor", "content", "key", "first", "last").join(
-        table.where("n > 1").select("anchor", "content", "lead"), ["anchor", "content"]
+        table.where("n > 1").select("anchor", "content", F.col("lead.key").alias("lead_key"), F.col("lead.first").alias("lead_first")),
+        ["anchor", "content"],
     )
-    later = later.where((F.col("key") != F.col("lead.key")) | (F.col("first") != F.col("lead.first")))
+    later = later.where((F.col("key") != F.col("lead_key")) | (F.col("first") != F.col("lead_first")))
     whole = later.select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-    choices = repeats.saved(repeats.anchors_with_choices(table), "contested-anchors")
-    searched = _search_shards(repeats.lead_runs(runs, choices.where(F.col("choices") <= MAX_CONTENTS), table), length)
-    crowded = repeats.lead_runs(runs, choices.where(F.col("choices") > MAX_CONTENTS), table)
+    leads = repeats.contested_leads(table)
+    searched = _search_shards(leads.where(F.col("choices") <= MAX_CONTENTS), length)
+    crowded = leads.where(F.col("choices") > MAX_CONTENTS)
     windows = repeats.saved(repeats.window_ids(repeats.shared_blocks(crowded, True, length), True, length), "crowded-windows")
     place = F.struct("doc_id", "key", "start")
     first = windows.groupBy("front", "back").agg(F.min(place).alias("lead"), F.count(F.lit(1)).alias("m")).where("m > 1")

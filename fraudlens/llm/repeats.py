@@ -172,21 +172,17 @@ def contested_runs(docs: DataFrame, word: bool, window: int) -> DataFrame:
 
 
 def contents(runs: DataFrame) -> DataFrame:
-    """One row per anchor and content: the number of runs ``n`` and the ``lead``, the earliest one."""
-    lead = F.min(F.struct("doc_id", "key", "first")).alias("lead")
-    return saved(runs.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), lead), "run-contents")
+    """One row per anchor and content: the number of runs ``n`` and the ``lead``, the earliest one with its text."""
+    # Fully repeated rows share id, key and position, and one of them may come without text.
+    earliest = F.min(F.when(F.col("units").isNotNull(), F.struct("doc_id", "key", "first", "last", "lead_in", "units")))
+    return saved(runs.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), earliest.alias("lead")), "run-contents")
 
 
-def anchors_with_choices(table: DataFrame) -> DataFrame:
-    """Anchors found in different contents, and in how many."""
-    return table.groupBy("anchor").agg(F.count(F.lit(1)).alias("choices")).where("choices > 1")
-
-
-def lead_runs(runs: DataFrame, anchors: DataFrame, table: DataFrame) -> DataFrame:
-    """The earliest run of each content, for the given anchors, with its ``n``."""
-    leads = table.join(anchors.select("anchor"), "anchor").select("anchor", "content", "n", "lead.*")
-    # Fully repeated rows share key and position; one of them stands for all.
-    return runs.where("units is not null").drop("doc_id").join(leads, ["anchor", "content", "key", "first"]).dropDuplicates(["anchor", "content"])
+def contested_leads(table: DataFrame) -> DataFrame:
+    """The earliest run of each content whose anchor is found in several: ``choices`` is their number."""
+    choices = table.groupBy("anchor").agg(F.count(F.lit(1)).alias("choices")).where("choices > 1")
+    # Saved, so that the join shuffles both sides anew and can split an anchor with very many contents.
+    return table.join(saved(choices, "contested-anchors"), "anchor").select("anchor", "choices", "content", "n", "lead.*")
 
 
 # Windows that start this close to each other, counted back from the anchor, form a block.

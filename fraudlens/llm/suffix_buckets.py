@@ -31,7 +31,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         table.where("n > 1").select("anchor", "content"), ["anchor", "content"]
     )
     whole = settled.select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-    leads = repeats.saved(repeats.lead_runs(runs, repeats.anchors_with_choices(table), table), "suffix-buckets")
+    leads = repeats.saved(repeats.contested_leads(table), "suffix-buckets")
     shared = repeats.saved(repeats.shared_blocks(leads, False, length), "shared-buckets")
     windows = repeats.window_ids(shared, False, length)
     again = windows.groupBy("front", "back").agg(F.count(F.lit(1)).alias("m")).where("m > 1").select("front", "back")
