@@ -20,7 +20,7 @@ from fraudlens.functions import columns as C
 from fraudlens.functions import lookups as L
 from fraudlens.functions.expr import np_round
 from fraudlens.operators import clean, features, localize, star
-from fraudlens.session import checkpoint_root, configure, join_path, new_work_dir
+from fraudlens.session import configure, join_path, new_work_dir
 from fraudlens.sources import tables
 
 log = logging.getLogger(__name__)
@@ -46,15 +46,16 @@ RISK_REQUIRED = ["cc_num_masked", "amount_cad", "dob", "category", "is_fraud", "
 def kept_transactions(raw: DataFrame, materialize: bool = False) -> DataFrame:
     """First record per ``trans_num`` (lowest ``row_id``), numbered 0.. in ``row_id`` order.
 
-    With ``materialize`` the de-duplicated rows are written once to the
-    checkpoint folder (a reliable checkpoint), so the statistics computed
-    from them later (id range, amount quartiles, per-card figures) read that
+    With ``materialize`` the de-duplicated rows are written once as Parquet
+    under the checkpoint folder, so the statistics computed from them later
+    (id range, amount quartiles, per-card figures) read single columns of that
     copy instead of repeating the de-duplication shuffle of the raw feed.
     """
     kept = clean.dedup_keep_first(raw, "trans_num", "row_id")
     if materialize:
-        checkpoint_root(raw.sparkSession)
-        kept = kept.checkpoint()
+        path = new_work_dir(raw.sparkSession, "kept-transactions")
+        kept.write.parquet(path)
+        kept = raw.sparkSession.read.schema(kept.schema).parquet(path)
     return clean.add_transaction_id(kept, "row_id", ids=kept.select("row_id") if materialize else raw.select("row_id"))
 
 
@@ -70,7 +71,9 @@ def clean_transactions(kept: DataFrame) -> DataFrame:
 def prepare_frame(raw: DataFrame, city_pool: DataFrame, merchant_pool: DataFrame) -> DataFrame:
     """Raw feed to the 26-column processed table (lazy)."""
     clean.require_columns(raw, ["row_id", "trans_num", "trans_date_trans_time", "cc_num", "amt", "is_fraud"], "prepare")
-    kept = kept_transactions(raw, materialize=True)
+    # Names, addresses and raw coordinates are dropped before the rows are shuffled and written.
+    needed = clean.drop_sensitive_columns(raw, set(clean.SENSITIVE_COLUMNS) - {"row_id", "state", "city_pop"})
+    kept = kept_transactions(needed, materialize=True)
     cleaned = clean.drop_sensitive_columns(clean_transactions(kept))
     localized = localize.localize(cleaned, city_pool, merchant_pool, key="trans_num")
     # The outlier quartiles only need the kept amounts, not the numbered, localised rows.
