@@ -1,18 +1,19 @@
 """Score texts with a class-based bigram model (Brown clustering by exchange).
 
 Every word belongs to a class. A text's probability is the product of the
-class transitions and of each word's share of its class. Frequent words are
-clustered one by one; rarer words are clustered together with those of the
-same ending. The exchange step moves each of these units to the class in which
-its neighbours are most likely, and the class tables are counted anew.
-
-Word counts, transitions and scores cover every training text. Only tables
-whose size follows from the parameters below reach the driver or every task.
+class transitions and of each word's share of its class. The exchange step
+moves words to the class in which their neighbours are most likely. The most
+frequent words settle first, while the others move together with those of the
+same ending. Then each of the others moves to the best class for its own
+neighbours, and the class tables are counted anew from the texts.
+
+Word counts, classes, transitions and scores cover every training text. Only
+tables whose size follows from the parameters below reach the driver or every
+task; the classes of all words are a table that is joined to the texts.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -25,11 +26,13 @@ from pyspark.sql import functions as F
 from fraudlens.llm.common import saved
 
 CLASSES = 50
-# Words clustered one by one, and endings under which the others are clustered.
+# Words that settle first, and endings under which the others start.
 OWN_WORDS = 5_000
 ENDINGS = 1_000
-# Words whose counts every task knows; the counts of all others are looked up by a join.
+# Words whose counts and classes every task knows; those of all others are looked up by a join.
 KNOWN_WORDS = 50_000
+# Added to the class of a token that is still to be looked up.
+OPEN = 64
 ROUNDS = 6
 # The end of a text is a token too; white space cannot be a word.
 END = b"\n"
@@ -48,14 +51,15 @@ def ending(word: bytes) -> int:
 
 @dataclass
 class Lexicon:
-    """The most frequent words: hash to count, and hash to clustering unit for the first ``OWN_WORDS`` of them."""
+    """The most frequent words: hash to clustering unit, and hash to count and class."""
 
-    counts: dict[int, int] = field(default_factory=dict)
     units: dict[int, int] = field(default_factory=dict)
+    counts: dict[int, int] = field(default_factory=dict)
+    classes: dict[int, int] = field(default_factory=dict)
 
 
 class Words(dict):
-    """Numbers the words a task meets; columns hold each one's hash, ending, unit and known count."""
+    """Numbers the words a task meets; columns hold each one's hash, unit, known count and known class."""
 
     def __init__(self, lexicon: Lexicon):
         self.lexicon = lexicon
@@ -64,8 +68,9 @@ class Words(dict):
     def __missing__(self, word: bytes) -> int:
         code = xxhash.xxh64_intdigest(word)
         code -= (code >> 63) << 64
-        end = ending(word)
-        self.rows.append((code, end, self.lexicon.units.get(code, OWN_WORDS + end), self.lexicon.counts.get(code, 0)))
+        known = self.lexicon
+        unit = known.units.get(code, OWN_WORDS + ending(word))
+        self.rows.append((code, unit, known.counts.get(code, 0), known.classes.get(code, -1)))
         self[word] = number = len(self.rows) - 1
         return number
 
@@ -91,14 +96,14 @@ def _blocks(batches: Iterator[pd.DataFrame], lexicon: Lexicon) -> Iterator[tuple
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` (hash), ``ending`` and count ``n`` of every distinct token."""
+    """``word`` (hash) and count ``n`` of every distinct token."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for numbers, table in _blocks(batches, Lexicon()):
-            yield pd.DataFrame({"word": table[:, 0], "ending": table[:, 1], "n": np.bincount(numbers)})
+            yield pd.DataFrame({"word": table[:, 0], "n": np.bincount(numbers)})
 
-    counted = texts.select("text").mapInPandas(run, "word bigint, ending int, n bigint")
-    return counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
+    counted = texts.select("text").mapInPandas(run, "word bigint, n bigint")
+    return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def unit_pairs(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -107,7 +112,7 @@ def unit_pairs(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for numbers, table in _blocks(batches, lexicon):
-            units = table[numbers, 2]
+            units = table[numbers, 1]
             # The last token of a block is an end token, as is the one before every text.
             pair, n = np.unique(np.roll(units, 1) * size + units, return_counts=True)
             yield pd.DataFrame({"a": pair // size, "b": pair % size, "n": n})
@@ -142,92 +147,174 @@ def transitions(table: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return counts
 
 
-def exchange(table: np.ndarray, classes: np.ndarray, movers: np.ndarray) -> np.ndarray:
-    """Move the given units to the class that makes them and their neighbours most likely."""
-    counts = transitions(table, classes)
+def gains(counts: np.ndarray) -> np.ndarray:
+    """What one neighbour of each kind (class before, class after) adds to the log-likelihood of each class."""
     total = counts.sum(axis=1)
     step = np.log((counts + 1) / (total[:, None] + CLASSES))
-    before, after = table[:, :CLASSES], table[:, CLASSES:]
-    size = before.sum(axis=1)
-    gain = before @ step + after @ step.T - size[:, None] * np.log(total + 1)
-    return np.where(movers & (size > 0), gain.argmax(axis=1), classes)
+    return np.concatenate((step - np.log(total + 1), step.T))
 
 
-@dataclass
-class ClassModel:
-    lexicon: Lexicon
-    classes: np.ndarray
-    step: np.ndarray
-    share: np.ndarray
-    tokens: int
-    distinct: int
-
-
-def train(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model, and the counts of all words."""
-    words = saved(word_counts(texts), "word-counts")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
-    own = top.head(OWN_WORDS)
-    lexicon = Lexicon(dict(zip(top["word"].tolist(), top["n"].tolist())), {w: i for i, w in enumerate(own["word"].tolist())})
+def exchange(table: np.ndarray, classes: np.ndarray, movers: np.ndarray) -> np.ndarray:
+    """Move the given units to the class that makes them and their neighbours most likely."""
+    best = (table @ gains(transitions(table, classes))).argmax(axis=1)
+    return np.where(movers & table.any(axis=1), best, classes)
+
+
+def word_contexts(texts: DataFrame, lexicon: Lexicon, classes: np.ndarray) -> DataFrame:
+    """Partial counts ``n`` of the classes before and after (``cell``) every word that is no unit of its own."""
+    width = 2 * CLASSES
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for numbers, table in _blocks(batches, lexicon):
+            units = table[numbers, 1]
+            chain, own = classes[units], units >= OWN_WORDS
+            before, after = np.roll(chain, 1)[own], np.roll(chain, -1)[own]
+            # Blocks end with an end token, as does the text before every first word.
+            cells = np.concatenate((numbers[own] * width + before, numbers[own] * width + CLASSES + after))
+            cells, n = np.unique(cells, return_counts=True)
+            yield pd.DataFrame({"word": table[cells // width, 0], "cell": cells % width, "n": n})
+
+    return texts.select("text").mapInPandas(run, "word bigint, cell int, n int")
+
+
+def choose_classes(found: DataFrame, gain: np.ndarray) -> DataFrame:
+    """``word, n, class``: every word's count and the best class for its neighbours."""
+
+    def best(rows: pd.DataFrame) -> pd.DataFrame:
+        word, cell, n = (rows[c].to_numpy() for c in ("word", "cell", "n"))
+        starts = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
+        likely = np.add.reduceat(gain[cell] * n[:, None], starts).argmax(axis=1)
+        return pd.DataFrame({"word": word[starts], "n": np.add.reduceat(n * (cell < CLASSES), starts), "class": likely})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            # The last word may go on in the next batch.
+            last = rows["word"] == rows["word"].iloc[-1] if len(rows) else np.zeros(0, bool)
+            held = rows[last]
+            if not np.all(last):
+                yield best(rows[~last])
+        if held is not None and len(held):
+            yield best(held)
+
+    return found.repartition("word").sortWithinPartitions("word").mapInPandas(run, "word bigint, n bigint, class int")
+
+
+def train(texts: DataFrame) -> tuple[Lexicon, np.ndarray, DataFrame]:
+    """The frequent words, the classes of the units, and ``word, n, class`` of all words."""
+    own = word_counts(texts).orderBy(F.desc("n"), "word").limit(OWN_WORDS).toPandas()
+    lexicon = Lexicon({w: i for i, w in enumerate(own["word"].tolist())})
     pairs = saved(unit_pairs(texts, lexicon), "unit-pairs")
     classes = np.arange(OWN_WORDS + ENDINGS) % CLASSES
     for i in range(ROUNDS):
         # Half of the units move at a time, so neighbours do not swap places for ever.
         classes = exchange(contexts(pairs, classes), classes, np.arange(len(classes)) % 2 == i % 2)
-    counts = transitions(contexts(pairs, classes), classes)
-    kinds = np.zeros(len(classes))
-    kinds[: len(own)] = 1
-    per_ending = words.groupBy("ending").count().toPandas()
-    kinds[OWN_WORDS + per_ending["ending"].to_numpy(int)] = per_ending["count"]
-    for end, n in Counter(own["ending"].tolist()).items():
-        kinds[OWN_WORDS + end] -= n
-    # A word of count c has (c + 1) of these parts of its class; one part is left for unseen words.
-    parts = counts.sum(axis=0) + np.bincount(classes, kinds, CLASSES) + 1
-    step = np.log10((counts + 1) / (counts.sum(axis=1, keepdims=True) + CLASSES))
-    return ClassModel(lexicon, classes, step, -np.log10(parts), int(total), int(distinct)), words
+    gain = gains(transitions(contexts(pairs, classes), classes))
+    others = choose_classes(word_contexts(texts, lexicon, classes), gain)
+    settled = own.assign(**{"class": classes[: len(own)]})
+    rows = texts.sparkSession.createDataFrame(settled.values.tolist(), others.schema)
+    words = saved(others.union(rows), "word-classes")
+    top = words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+    lexicon.counts = dict(zip(top["word"].tolist(), top["n"].tolist()))
+    lexicon.classes = dict(zip(top["word"].tolist(), top["class"].tolist()))
+    return lexicon, classes, words
 
 
-def score(docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
-    """Add ``n_tokens, n_known, base_score`` (smoothed single words) and ``score`` (the class model), both log10.
+def class_chains(docs: DataFrame, lexicon: Lexicon, classes: np.ndarray, words: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``n_tokens, n_known, logs`` (of the word counts) and ``chain``, a byte for each token's class.
 
-    A null text is an empty one, which has its end token only.
+    Words that no training text has take the class of their ending.
     """
-    first = Words(model.lexicon)
-    first.numbers([END])
-    end_class = int(model.classes[first.table()[0, 2]])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = Words(model.lexicon)
+        seen = Words(lexicon)
         for batch in batches:
             if len(seen) > REMEMBERED:
-                seen = Words(model.lexicon)
+                seen = Words(lexicon)
             numbers = [seen.numbers(tokens(t)) for t in batch["text"]]
             table = seen.table()
             rows = []
             for own in numbers:
-                code, _, unit, count = table[own].T
-                chain = model.classes[unit]
-                moves = model.step[np.concatenate(([end_class], chain[:-1])), chain].sum() + model.share[chain].sum()
+                code, unit, count, kind = table[own].T
                 known = count > 0
-                rows.append((len(own), int(known.sum()), np.log10(count[known] + 1.0).sum(), moves, code[~known]))
-            out = pd.DataFrame(rows, columns=["n_tokens", "common", "common_log", "moves", "rare"])
+                chain = np.where(known, kind, classes[unit] + OPEN).astype(np.uint8)
+                rows.append((len(own), int(known.sum()), np.log10(count[known] + 1.0).sum(), chain.tobytes(), code[~known]))
+            out = pd.DataFrame(rows, columns=["n_tokens", "common", "common_log", "chain", "rare"])
             yield pd.concat([batch.drop(columns="text"), out], axis=1)
 
+    @F.pandas_udf("binary")
+    def filled(chains: pd.Series, looked_up: pd.Series) -> pd.Series:
+        whole = []
+        for data, found in zip(chains, looked_up):
+            chain = np.frombuffer(data, np.uint8).copy()
+            if found is not None:
+                found = np.asarray(found, np.int64)
+                chain[np.flatnonzero(chain >= OPEN)[found // CLASSES]] = found % CLASSES
+            whole.append((chain % OPEN).tobytes())
+        return pd.Series(whole, dtype=object)
+
     rest = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != "text"]
-    columns = ", ".join(["row bigint", *rest, "n_tokens bigint, common bigint, common_log double, moves double, rare array<bigint>"])
+    more = "n_tokens bigint, common bigint, common_log double, chain binary, rare array<bigint>"
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), *docs.columns)
-    scored = saved(numbered.mapInPandas(run, columns), "scored-texts")
-    found = scored.select("row", F.explode("rare").alias("word")).join(words.select("word", "n"), "word")
-    rare = found.groupBy("row").agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log"))
-    logs = F.col("common_log") + F.coalesce("rare_log", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
+    coded = saved(numbered.mapInPandas(run, ", ".join(["row bigint", *rest, more])), "coded-texts")
+    found = coded.select("row", F.posexplode("rare").alias("at", "word")).join(words, "word")
+    rare = found.groupBy("row").agg(
+        F.count(F.lit(1)).alias("rare_known"),
+        F.sum(F.log10(F.col("n") + 1)).alias("rare_log"),
+        F.collect_list(F.col("at").cast("bigint") * CLASSES + F.col("class")).alias("looked_up"),
+    )
+    return coded.drop("rare").join(rare, "row", "left").select(
         *[c for c in docs.columns if c != "text"],
         "n_tokens",
         (F.col("common") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
-        (logs - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1))).alias("base_score"),
-        (logs + F.col("moves")).alias("score"),
+        (F.col("common_log") + F.coalesce("rare_log", F.lit(0.0))).alias("logs"),
+        filled("chain", "looked_up").alias("chain"),
+    )
+
+
+def _moves(chains: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Class before and class of every token. Each text ends with an end token, which also comes before its first word."""
+    chain = np.frombuffer(b"".join(chains), np.uint8).astype(np.int64)
+    return np.roll(chain, 1), chain
+
+
+def chain_transitions(chains: DataFrame) -> np.ndarray:
+    """Class-to-class counts of texts."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            before, chain = _moves(batch["chain"])
+            total += np.bincount(before * CLASSES + chain, minlength=len(total))
+        yield pd.DataFrame({"cell": np.arange(len(total)), "n": total})
+
+    table = np.zeros(CLASSES * CLASSES)
+    found = chains.select("chain").mapInPandas(run, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    table[found["cell"]] = found["n"]
+    return table.reshape(CLASSES, CLASSES)
+
+
+def score(chains: DataFrame, training: DataFrame, words: DataFrame) -> DataFrame:
+    """Add ``train_tokens, base_score`` (smoothed single words) and ``score`` (the class model), both log10."""
+    counts = chain_transitions(training)
+    kinds = np.zeros(CLASSES)
+    per_class = words.groupBy("class").count().toPandas()
+    kinds[per_class["class"].to_numpy(int)] = per_class["count"]
+    # A word of count c has (c + 1) of these parts of its class; one part is left for unseen words.
+    parts = counts.sum(axis=0) + kinds + 1
+    step = np.log10((counts + 1) / (counts.sum(axis=1, keepdims=True) + CLASSES)) - np.log10(parts)
+
+    @F.pandas_udf("double")
+    def likely(chains: pd.Series) -> pd.Series:
+        return pd.Series([step[_moves([c])].sum() for c in chains], dtype=float)
+
+    total = int(counts.sum())
+    return chains.select(
+        *[c for c in chains.columns if c not in ("logs", "chain")],
+        F.lit(total).cast("bigint").alias("train_tokens"),
+        (F.col("logs") - F.col("n_tokens") * float(np.log10(total + kinds.sum() + 1))).alias("base_score"),
+        (F.col("logs") + likely("chain")).alias("score"),
     )
 
 
@@ -235,11 +322,12 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataF
     """Train on all documents but one fold and score all of them.
 
     The fold is ``crc32`` of the id's text modulo ``folds``; rows without an id
-    are trained on. Returns ``doc_id, held_out`` and the columns of ``score``.
-    Repeated rows count as often as they come. Without training texts every
-    word is unknown.
+    are trained on. Returns ``doc_id, held_out, n_tokens, n_known`` and the columns of ``score``.
+    Repeated rows count as often as they come. A null text is an empty one,
+    which has its end token only. Without training texts every word is unknown.
     """
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == held_out
     folded = docs.select("doc_id", F.coalesce(fold, F.lit(False)).alias("held_out"), "text")
-    model, words = train(folded.where("not held_out"))
-    return score(folded, model, words)
+    lexicon, classes, words = train(folded.where("not held_out"))
+    chains = saved(class_chains(folded, lexicon, classes, words), "class-chains")
+    return score(chains, chains.where("not held_out"), words)

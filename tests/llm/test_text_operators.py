@@ -234,6 +234,27 @@ def test_class_model_learns_order(spark):
     assert held and sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_rare_words_choose_their_own_class(spark):
+    """Rare nouns and verbs of one ending are told apart by their neighbours. All words are made up for the test."""
+    rng = random.Random(7)
+    fillers = [f"filler{i}" for i in range(5200)] * 5
+    rng.shuffle(fillers)
+    train = [" ".join(fillers[i : i + 100]) for i in range(0, len(fillers), 100)]
+    pick = lambda kind: f"{kind}{rng.randint(0, 20)}"
+    rare = {kind: [f"{kind}{i}ish" for i in range(40)] for kind in ("noun", "verb")}
+    for i in range(40):
+        for _ in range(3):
+            train.append(" ".join(f"{pick('noun')} {pick('verb')}" for _ in range(30)))
+            train.append(f"{pick('noun')} {rare['verb'][i]} {pick('noun')} {pick('verb')} {rare['noun'][i]} {pick('verb')}")
+    right = " ".join(f"noun1 {v} noun2 verb1 {n} verb2" for n, v in zip(rare["noun"], rare["verb"]))
+    wrong = " ".join(f"noun1 {n} noun2 verb1 {v} verb2" for n, v in zip(rare["noun"], rare["verb"]))
+    free = [i for i in range(20_000) if zlib.crc32(str(i).encode()) % 7 != 2]
+    held = [i for i in range(100) if zlib.crc32(str(i).encode()) % 7 == 2]
+    rows = [*zip(free, train), (held[0], right), (held[1], wrong)]
+    scores = {r.doc_id: r.score for r in class_model.score_documents(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert scores[held[0]] > scores[held[1]] + 10
+
+
 def test_encoding_equals_the_library(docs, texts):
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
     for r in pieces.decode_documents(pieces.encode_documents(docs)).collect():
