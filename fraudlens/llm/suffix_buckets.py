@@ -1,11 +1,10 @@
-"""Remove long byte strings that occur more than once, by bucket-pointer refinement.
-
-Suffixes are dealt into buckets by a short gram, their anchor. A bucket's
-identifier is a hash of the bytes its suffixes share, so every task names a
-bucket alike without asking others. Buckets whose suffixes go on differently
-are split by the identifiers found at later offsets; what a split has settled
-(runs of equal content) is taken over and not split again. A suffix alone in
-its bucket is unique and drops out. Only bytes of shared buckets are moved.
+"""Remove long byte strings that occur more than once, by counting hashed windows.
+
+Runs of windows are dealt into buckets by a short gram, their anchor. Runs of
+equal content are settled by a hash of that content. Each window of the other
+shared buckets is hashed from the text as two halves, and windows whose two
+hashes occur more than once are repeated. No suffixes are sorted. A run alone
+in its bucket is unique and drops out. Only bytes of shared buckets are moved.
 """
 
 from __future__ import annotations
