@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fraudlens.llm import (
     class_model,
     fm_index,
+    main_text,
     mixing,
     pieces,
     quality,
@@ -27,6 +28,11 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(read_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words the mix takes from each document, in the order in which the mix first reaches it."""
     queue = mixing.fair_queue(read_table(spark, folder, "documents"))
