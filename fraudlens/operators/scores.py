@@ -27,8 +27,9 @@ def kept_labels(card_txns: DataFrame) -> DataFrame:
 
 
 def last_run_id(scores: DataFrame, version: str) -> Column:
-    """The run of ``version`` with the latest ``scored_at``, as a scalar."""
-    return scores.filter(F.col("model_version") == version).agg(F.max_by("run_id", "scored_at").alias("r")).scalar()
+    """The run of ``version`` with the latest ``scored_at``, of several the highest, as a scalar."""
+    latest = F.max(F.struct("scored_at", "run_id"))["run_id"]
+    return scores.filter(F.col("model_version") == version).agg(latest.alias("r")).scalar()
 
 
 def last_run_rows(scores: DataFrame, version: str) -> DataFrame:
@@ -69,3 +70,41 @@ def run_predictions(scores: DataFrame, labels: DataFrame, version: str, run_id:
         "model_version",
         "scored_at",
     )
+
+
+def judged_scores(scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per received score with its ``copies`` and its ``outcome``.
+
+    The outcome is the first that applies: ``null`` (no probability),
+    ``orphan`` (no such transaction), ``superseded`` (the version has a later
+    run) or ``loaded``.
+    """
+    received = scores.groupBy("model_version", "run_id", "trans_num").agg(
+        F.count(F.lit(1)).alias("copies"), F.any_value("fraud_prob").alias("fraud_prob")
+    )
+    # One row per model version.
+    last = scores.groupBy("model_version").agg(F.max(F.struct("scored_at", "run_id"))["run_id"].alias("last_run"))
+    known = labels.select("trans_num", F.lit(True).alias("known"))
+    outcome = (
+        F.when(F.col("fraud_prob").isNull(), "null")
+        .when(F.col("known").isNull(), "orphan")
+        .when(F.col("run_id") != F.col("last_run"), "superseded")
+        .otherwise("loaded")
+    )
+    return received.join(last, "model_version").join(known, "trans_num", "left").select(
+        "run_id", "trans_num", "fraud_prob", outcome.alias("outcome"), "copies", "model_version"
+    )
+
+
+def run_accounts(judged: DataFrame) -> DataFrame:
+    """Per run: every received row under one of ``repeated``, ``null``, ``orphan``, ``superseded`` and ``loaded``."""
+    outcomes = ["null", "orphan", "superseded", "loaded"]
+    return (
+        judged.groupBy("model_version", "run_id")
+        .agg(
+            F.sum("copies").alias("received_rows"),
+            F.sum(F.col("copies") - 1).alias("repeated_rows"),
+            *[F.count_if(F.col("outcome") == o).alias(f"{o}_rows") for o in outcomes],
+        )
+        .orderBy("model_version", "run_id")
+    )

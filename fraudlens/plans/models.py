@@ -18,8 +18,9 @@ from fraudlens.ml import explain as X
 from fraudlens.ml import score as S
 from fraudlens.ml import train as TR
 from fraudlens.ml.smote import smote
+from fraudlens.operators.clean import dedup_keep_first
 from fraudlens.operators.metrics import threshold_sweep
-from fraudlens.plans import evaluation
+from fraudlens.plans import evaluation, publish
 from fraudlens.plans.pipeline import star_for
 from fraudlens.session import join_path, new_work_dir
 from fraudlens.sources import csv_io, tables, warehouse
@@ -29,7 +30,8 @@ CHAMPION_VERSION = "champion"
 
 
 def trained(spark: SparkSession, data_dir: str) -> TR.Trained:
-    return TR.trained_for(spark, data_dir, star_for(spark, data_dir).features)
+    star = star_for(spark, data_dir)
+    return TR.trained_for(spark, data_dir, star.processed, star.features)
 
 
 def _test_scores(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
@@ -79,28 +81,54 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_scores(spark: SparkSession, data_dir: str, scores: DataFrame, number: str, version: str) -> int:
+    """Put scored rows in the predictions table, in the place of the version's earlier ones.
+
+    ``number`` names a column that is unique among the rows.
+    """
+    table = publish.predictions_table(spark, data_dir)
+    rows = scores.select(
+        warehouse.own_prediction_id(spark, table, version, F.col(number)).alias("prediction_id"),
+        "trans_num", "is_fraud", F.col("ml_fraud_prob").cast("decimal(8,6)").alias("ml_fraud_prob"),
+        "ml_fraud_flag", "ml_risk_tier", F.lit(version).alias("model_version"), F.localtimestamp().alias("scored_at"),
+    )
+    loaded = warehouse.replace_version(spark, table, rows, version)
+    publish.refresh_catalog(spark, data_dir)
+    return loaded
+
+
 def score_transactions_of(spark: SparkSession, data_dir: str, version: str = CHAMPION_VERSION) -> DataFrame:
     """Every kept transaction scored by the winner, published and exported; returns the scores."""
     t = trained(spark, data_dir)
-    scores = S.score_all(spark, t, version)
-    out = join_path(t.root, "scored")
-    scores.write.mode("overwrite").parquet(out)
-    published = spark.read.parquet(out)
-    rows = published.join(
-        t.matrix.select("trans_num", "transaction_id"), "trans_num", "inner"
-    ).select(
-        (F.lit(2**62) + F.col("transaction_id") + 1).cast("bigint").alias("prediction_id"),
-        "trans_num", "is_fraud", F.col("ml_fraud_prob").cast("decimal(8,6)").alias("ml_fraud_prob"),
-        "ml_fraud_flag", "ml_risk_tier", "model_version", F.localtimestamp().alias("scored_at"),
-    )
-    table = join_path(t.root, "ml_predictions")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_version").parquet(table)
-    loaded = warehouse.read_predictions(spark, table).filter(F.col("model_version") == version).count()
-    expected = published.count()
-    if loaded != expected:
-        raise RuntimeError(f"published {loaded} rows for {version}, expected {expected}")
-    csv_io.write_csv(published, join_path(t.root, "predictions_csv"))
-    return published
+    out = new_work_dir(spark, "scored")
+    S.score_all(spark, t, version).write.parquet(out)
+    scores = spark.read.parquet(out)
+    publish_scores(spark, data_dir, scores.join(t.matrix.select("trans_num", "transaction_id"), "trans_num"), "transaction_id", version)
+    csv_io.write_csv(scores, join_path(t.root, "predictions_csv"))
+    return scores
+
+
+BACKFILL_VERSION = "champion_backfill"
+
+
+def score_missing_transactions(
+    spark: SparkSession, data_dir: str, version: str = BACKFILL_VERSION, model_root: str | None = None
+) -> DataFrame:
+    """Score the transactions that no run of the score feed covers, and add them to the predictions table.
+
+    The champion, its encoders and the training statistics are loaded from
+    ``model_root``, where an earlier application may have saved them. Without
+    one, the models of this application are used.
+    """
+    t = TR.load_trained(spark, model_root or trained(spark, data_dir).root)
+    published = publish.replace_model_version(spark, data_dir).select("trans_num")
+    missing = dedup_keep_first(tables.card_txns(spark, data_dir)).join(published, "trans_num", "left_anti")
+    feats = stream_score.stream_features(missing, tables.city_pool(spark, data_dir), tables.merchant_pool(spark, data_dir), t.root)
+    out = new_work_dir(spark, "missing-scores")
+    stream_score.score_rows(spark, t, feats, t.winner, ["row_id"]).withColumn("model_version", F.lit(version)).write.parquet(out)
+    scores = spark.read.parquet(out)
+    publish_scores(spark, data_dir, scores, "row_id", version)
+    return scores.drop("row_id")
 
 
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,26 +210,19 @@ def model_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_card(spark, trained(spark, data_dir), metrics, evaluation.champion_of(scores).collect()[0])
 
 
-_STATS_SAVED: set[str] = set()
-
-
-def trained_with_stats(spark: SparkSession, data_dir: str) -> TR.Trained:
-    """The trained models plus the training statistics streaming scoring needs."""
-    t = trained(spark, data_dir)
-    if t.root not in _STATS_SAVED:
-        stream_score.save_training_stats(spark, star_for(spark, data_dir).processed, t.root)
-        _STATS_SAVED.add(t.root)
-    return t
+STREAM_VERSION = "champion_stream"
 
 
 def stream_score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the whole raw feed streamed through the saved champion, one row per transaction."""
-    t = trained_with_stats(spark, data_dir)
+    t = trained(spark, data_dir)
     root = new_work_dir(spark, "stream-score")
     sink = join_path(root, "scores")
     source, options = tables.stream_source(data_dir, "card_txns")
     stream_score.run_stream_scoring(
-        spark, t, S.winner_name(t), source, sink, join_path(root, "checkpoint"),
+        spark, t, t.winner, source, sink, join_path(root, "checkpoint"),
         tables.city_pool(spark, data_dir), tables.merchant_pool(spark, data_dir), options=options,
     )
-    return spark.read.parquet(sink).select(*stream_score.SCORE_COLUMNS)
+    scores = spark.read.parquet(sink)
+    publish_scores(spark, data_dir, scores, "row_id", STREAM_VERSION)
+    return scores.select(*stream_score.SCORE_COLUMNS)

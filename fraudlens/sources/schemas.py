@@ -129,6 +129,17 @@ ML_PREDICTIONS = _s(
     ("scored_at", TimestampNTZType()),
 )
 
+# Score rows that were set aside, with the reason.
+ML_QUARANTINE = _s(
+    ("run_id", LongType()),
+    ("trans_num", StringType()),
+    ("fraud_prob", DoubleType()),
+    ("reason", StringType()),
+    ("model_version", StringType()),
+)
+
+PREDICTION_TABLES = {"ml_predictions": ML_PREDICTIONS, "ml_quarantine": ML_QUARANTINE}
+
 STAR_SCHEMAS = {
     "dim_customer": DIM_CUSTOMER,
     "dim_merchant": DIM_MERCHANT,
@@ -159,5 +170,5 @@ DECIMAL_RULES = {"amount_cad": (10, 2), "fraud_score": (5, 2), "amount_zscore":
 
 __all__ = [
     "BooleanType", "CARD_TXNS", "MODEL_SCORES", "MERCHANT_POOL", "CITY_POOL", "STAR_SCHEMAS", "STAR_KEYS",
-    "TEXT_WIDTHS", "DECIMAL_RULES", "ML_PREDICTIONS",
+    "TEXT_WIDTHS", "DECIMAL_RULES", "ML_PREDICTIONS", "PREDICTION_TABLES",
 ]

@@ -19,7 +19,7 @@ from fraudlens.plans import evaluation, modeling, models
 
 @pytest.fixture(scope="module")
 def trained(spark, sf001):
-    return models.trained_with_stats(spark, sf001)
+    return models.trained(spark, sf001)
 
 
 def test_comparison_has_one_winner_and_beats_prevalence(spark, sf001, trained):
