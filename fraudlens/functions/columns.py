@@ -13,14 +13,18 @@ from fraudlens.functions import lookups as L
 from fraudlens.functions.expr import bucketize, clip, col_of, map_literal, np_round
 
 
-def clean_text_lower(c: str | Column) -> Column:
-    """Trim surrounding white space (spaces, tabs, new lines) and lower-case."""
-    return F.lower(F.regexp_replace(col_of(c), r"^\s+|\s+$", ""))
+# White space of any script at either end, no-break spaces included.
+OUTER_SPACE = r"(?U)^\s+|\s+\z"
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Trim surrounding white space; ``trim`` alone keeps tabs."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    """Trim surrounding white space of any kind; ``trim`` alone keeps tabs."""
+    return F.regexp_replace(col_of(c), OUTER_SPACE, "")
+
+
+def clean_text_lower(c: str | Column) -> Column:
+    """Trim surrounding white space of any kind and lower-case."""
+    return F.lower(strip_ws(c))
 
 
 def clean_gender(c: str | Column = "gender") -> Column:

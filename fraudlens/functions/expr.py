@@ -44,6 +44,14 @@ def pct_rate(numerator: str | Column, denominator: str | Column, precision: int
     return F.when(den != 0, (whole / float(10**scale)).cast(f"decimal({precision},{scale})"))
 
 
+def mean_2dp(total: str | Column, count: str | Column) -> Column:
+    """The mean of two-decimal values of at least 0 from their decimal sum, rounded half up once; null if there are none."""
+    cents, n = (col_of(total) * 100).cast("bigint"), col_of(count).cast("bigint")
+    scaled = cents * 2 + n
+    whole = F.round((scaled - scaled % (n * 2)) / (n * 2))
+    return F.when(n != 0, (whole / 100.0).cast("decimal(5,2)"))
+
+
 def safe_div(numerator: str | Column, denominator: str | Column, default: float | None = 0.0) -> Column:
     """Double division that yields ``default`` when the divisor is zero or null."""
     q = F.try_divide(col_of(numerator).cast("double"), col_of(denominator).cast("double"))

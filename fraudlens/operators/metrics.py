@@ -278,3 +278,51 @@ def probability_histogram(df: DataFrame, bins: int = 60, label: str = POS, score
         )
         .orderBy("label", "bin")
     )
+
+
+def threshold_backtest(df: DataFrame, time: str, false_alert_cost: float = 25.0) -> DataFrame:
+    """Per month but the first: the threshold tuned on all earlier months against 0.50.
+
+    The scored rows are read once, into counts per month and grid step. All
+    else is running totals over that small table, so later months never change
+    an earlier one's row. ``df`` has ``is_fraud, fraud_prob, amount_cad`` and ``time``.
+    """
+    steps, default = 178, 98  # step 98 of the grid is 0.50
+    month = F.year(time) * 12 + F.month(time) - 1
+    y = F.col(POS) == 1
+    per = df.groupBy(month.alias("month"), grid_bucket(F.col(SCORE)).alias("i")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(y).alias("pos"), F.sum(F.when(y, F.col("amount_cad"))).alias("loss")
+    )
+    totals = per.groupBy("month").agg(F.sum("n").alias("rows"), F.sum("pos").alias("frauds"), F.sum("loss").alias("loss"))
+    grid = totals.select("month", F.explode(F.sequence(F.lit(-1), F.lit(steps - 1))).alias("i"))
+    full = grid.join(per.drop("loss"), ["month", "i"], "left").fillna(0, ["n", "pos"])
+    down = Window.partitionBy("month").orderBy(F.desc("i")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = full.select("month", "i", F.sum("n").over(down).alias("alerts"), F.sum("pos").over(down).alias("tp"))
+    before = Window.partitionBy("i").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("*", F.sum("alerts").over(before).alias("old_alerts"), F.sum("tp").over(before).alias("old_tp"))
+    # Every row counts at step -1, so that step holds the totals.
+    old_frauds = F.max(F.when(F.col("i") == -1, F.col("old_tp"))).over(Window.partitionBy("month"))
+    old_f2 = f2_col(F.col("old_tp"), F.col("old_alerts") - F.col("old_tp"), old_frauds - F.col("old_tp"))
+    at = F.struct((-F.col("i")).alias("less"), "alerts", "tp")
+    chosen = (
+        counts.withColumn("old_f2", old_f2)
+        .where("i >= 0 AND old_alerts IS NOT NULL")
+        .groupBy("month")
+        .agg(F.max(F.struct("old_f2", at.alias("at")))["at"].alias("tuned"), F.max(F.when(F.col("i") == default, at)).alias("default"))
+        .join(totals, "month")
+    )
+    mean = F.coalesce(F.try_divide("loss", "frauds"), F.lit(0.0))
+    out = []
+    for name in ("default", "tuned"):
+        tp, fp = F.col(f"{name}.tp"), F.col(f"{name}.alerts") - F.col(f"{name}.tp")
+        fn = F.col("frauds") - tp
+        out.append((f2_col(tp, fp, fn).alias(f"f2_{name}"), (tp * mean - fn * mean - fp * F.lit(false_alert_cost)).alias(f"net_benefit_{name}")))
+    return chosen.select(
+        F.floor(F.col("month") / 12).cast("int").alias("year"),
+        (F.col("month") % 12 + 1).cast("int").alias("month_num"),
+        F.col("rows").alias("transactions"),
+        "frauds",
+        ((F.lit(10) - F.col("tuned.less") * 5) / F.lit(1000.0)).alias("tuned_threshold"),
+        *[f2 for f2, _ in out],
+        *[net for _, net in out],
+    ).orderBy("year", "month_num")

@@ -59,8 +59,6 @@ def column_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     star = star_for(spark, data_dir)
     out = None
     for name, df in star.tables().items():
-        if name == "fact_transaction":
-            df = df.drop("created_at").withColumn("created_at", F.localtimestamp())
         part = quality.constraint_violations(name, df, star.features if name == "fact_transaction" else None)
         out = part if out is None else out.unionByName(part)
     return out

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions import lookups as L
 from fraudlens.functions.expr import np_round
 from fraudlens.operators import metrics as M
-from fraudlens.operators.scores import kept_labels, scored_set
+from fraudlens.operators.scores import kept_labels, last_run_rows, scored_set
 from fraudlens.session import checkpoint_root, configure
 from fraudlens.sources import tables
 
@@ -111,6 +111,14 @@ def threshold_comparison(spark: SparkSession, data_dir: str, version: str = L.DE
     return threshold_comparison_of(scored(spark, data_dir, version), false_alert_cost)
 
 
+def threshold_backtest(spark: SparkSession, data_dir: str, version: str = L.DEFAULT_MODEL_VERSION) -> DataFrame:
+    """Month by month, the threshold tuned on earlier months only, compared with 0.50 on the new month."""
+    configure(spark)
+    labels = kept_labels(tables.card_txns(spark, data_dir)).select("trans_num", "is_fraud", "amount_cad", "trans_date_trans_time")
+    scores = last_run_rows(tables.model_scores(spark, data_dir), version).select("trans_num", "fraud_prob")
+    return M.threshold_backtest(scores.join(labels, "trans_num"), "trans_date_trans_time")
+
+
 def probability_histogram(spark: SparkSession, data_dir: str, version: str = L.DEFAULT_MODEL_VERSION, bins: int = 60) -> DataFrame:
     """Density histogram of probabilities per label, 60 bins over each label's own range."""
     return M.probability_histogram(scored(spark, data_dir, version), bins)

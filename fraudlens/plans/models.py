@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fraudlens.functions import lookups as L
 from fraudlens.ml import explain as X
@@ -66,15 +67,15 @@ def train_fraud_models(spark: SparkSession, data_dir: str) -> DataFrame:
     of_winner = scores.filter(F.col("model_version") == champion["winner_version"])
     csv_io.write_csv(comparison, join_path(t.root, "model_comparison_csv"))
     csv_io.write_csv(threshold_sweep(spark, of_winner), join_path(t.root, "threshold_curve_csv"))
-    write_card(spark, t, comparison.filter(F.col("is_winner") == 1).collect()[0], champion)
+    write_card(spark, t.matrix, t.root, comparison.filter(F.col("is_winner") == 1).collect()[0], champion)
     return comparison
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows plus synthetic frauds up to 30% of the legitimate count, features unpacked."""
-    t = trained(spark, data_dir)
-    train = t.matrix.filter(F.col("is_test") == 0)
-    grown = smote(train, ratio=t.params.smote_ratio, k=t.params.smote_k, seed=t.params.seed)
+    _, matrix = TR.matrix_for(spark, data_dir, star_for(spark, data_dir).features)
+    p = TR.Params()
+    grown = smote(matrix.filter(F.col("is_test") == 0), ratio=p.smote_ratio, k=p.smote_k, seed=p.seed)
     arr = vector_to_array("features")
     return grown.select(
         "trans_num", "is_fraud", "synthetic", *[arr[i].alias(f) for i, f in enumerate(L.MODEL_FEATURES)]
@@ -163,6 +164,37 @@ def explain_top_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.explain_top_risk(_contribs(spark, data_dir))
 
 
+EXPORTS = {
+    "ml_model_comparison": "model_version string, pr_auc double, roc_auc double, f2_score double, precision double, recall double",
+    "ml_threshold_curve": "threshold double, precision double, recall double, f2 double, alerts bigint",
+    "ml_shap_importance": "feature string, mean_abs_shap double",
+}
+
+
+def export_model_results_to(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
+    """Write the comparison of the published models, the winner's threshold curve and the feature
+    importance as one headered text file each under ``location``, in the place of earlier ones."""
+    comparison = evaluation.model_comparison(spark, data_dir)
+    winner = comparison.filter(F.col("is_winner") == 1).first()["model_version"]
+    frames = {
+        "ml_model_comparison": comparison,
+        "ml_threshold_curve": evaluation.threshold_sweep(spark, data_dir, winner).orderBy("threshold"),
+        "ml_shap_importance": feature_importance(spark, data_dir).orderBy("rank").withColumn("mean_abs_shap", F.col("share")),
+    }
+    rows = []
+    for name, columns in EXPORTS.items():
+        schema = StructType.fromDDL(columns)
+        path = join_path(location, name)
+        csv_io.write_csv(frames[name].select(*schema.names).coalesce(1), path)
+        rows.append((name, spark.read.options(**csv_io.CSV_OPTIONS).csv(path).columns, csv_io.read_csv(spark, path, schema).count()))
+    return spark.createDataFrame(rows, "file_name string, column_names array<string>, row_count bigint")
+
+
+def export_model_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three text files of the dashboard's model page, written next to the models: names, columns and rows."""
+    return export_model_results_to(spark, data_dir, join_path(trained(spark, data_dir).root, "dashboard"))
+
+
 CARD_FIELDS = (
     "model_name string, trained_on date, train_period string, test_period string, train_rows bigint, test_rows bigint, "
     "feature_count int, features array<string>, pr_auc double, roc_auc double, f2_score double, "
@@ -170,10 +202,13 @@ CARD_FIELDS = (
 )
 
 
-def write_card(spark: SparkSession, t: TR.Trained, metrics: Row, champion: Row) -> DataFrame:
-    """The record of the winning model, also written as JSON next to the saved models."""
+def write_card(spark: SparkSession, split: DataFrame, root: str, metrics: Row, champion: Row) -> DataFrame:
+    """The record of the winning model, also written as JSON under ``root``.
+
+    ``split`` has the transactions' ``trans_date_trans_time`` and ``is_test``.
+    """
     day = "yyyy-MM-dd"
-    periods = t.matrix.groupBy("is_test").agg(
+    periods = split.groupBy("is_test").agg(
         F.concat_ws(
             " to ", F.date_format(F.min("trans_date_trans_time"), day), F.date_format(F.max("trans_date_trans_time"), day)
         ).alias("period"),
@@ -199,15 +234,19 @@ def write_card(spark: SparkSession, t: TR.Trained, metrics: Row, champion: Row)
         "seed": L.SEED,
     }
     record = spark.createDataFrame([card], CARD_FIELDS)
-    record.coalesce(1).write.mode("overwrite").json(join_path(t.root, f"card_{champion['winner_version']}"))
+    record.coalesce(1).write.mode("overwrite").json(join_path(root, f"card_{champion['winner_version']}"))
     return record
 
 
 def model_card(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record describing the deployed model, the winner among the published versions."""
+    """One record describing the deployed model, the winner among the published versions.
+
+    The JSON document lies in the folder of the warehouse with the predictions table.
+    """
     scores = evaluation.common_scored(spark, data_dir)
     metrics = evaluation.model_comparison_of(scores).filter(F.col("is_winner") == 1).collect()[0]
-    return write_card(spark, trained(spark, data_dir), metrics, evaluation.champion_of(scores).collect()[0])
+    root = publish.predictions_table(spark, data_dir).removesuffix("/ml_predictions")
+    return write_card(spark, publish.split_flags(spark, data_dir), root, metrics, evaluation.champion_of(scores).collect()[0])
 
 
 STREAM_VERSION = "champion_stream"

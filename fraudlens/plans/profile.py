@@ -322,7 +322,7 @@ FROM card_txns
 """
 
 DISTINCT_COUNTS_SQL = r"""
-SELECT count(DISTINCT cc_num)::BIGINT AS cards, count(DISTINCT regexp_replace(merchant, '^\s+|\s+$', '', 'g'))::BIGINT AS merchants
+SELECT count(DISTINCT cc_num)::BIGINT AS cards, count(DISTINCT regexp_replace(merchant, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))::BIGINT AS merchants
 FROM card_txns
 """
 

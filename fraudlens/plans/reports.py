@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions import columns as C
 from fraudlens.functions import lookups as L
-from fraudlens.functions.expr import pct_rate
+from fraudlens.functions.expr import mean_2dp, pct_rate
 from fraudlens.operators.clean import dedup_keep_first
 from fraudlens.plans.pipeline import KEPT_ROWS_SQL, Star, star_for
 from fraudlens.sources import tables
@@ -37,9 +37,9 @@ def rate_col(name: str = "fraud_rate_pct") -> Column:
     return pct_rate("fraud_count", "total_transactions").alias(name)
 
 
-def mean_fraud_score(rounded: bool = True) -> Column:
-    m = F.avg(F.when(is_fraud(), F.col("fraud_score").cast("double")))
-    return m.cast("decimal(5,2)") if rounded else m
+def mean_fraud_score() -> Column:
+    """Mean rule score of the frauds."""
+    return mean_2dp(F.sum(F.when(is_fraud(), F.col("fraud_score"))), F.count_if(is_fraud() & F.col("fraud_score").isNotNull()))
 
 
 def fact_with_customer(star: Star) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.plans import io, publish
@@ -79,19 +80,20 @@ def test_merge_resumes_with_another_number_of_batches(spark, odd):
     _same_rows(batches.merge_all(spark, tempfile.mkdtemp(prefix="m1-"), raw, 1), batches.merge_all(spark, root, raw, 5))
 
 
-def test_run_without_usable_scores_clears_its_version(spark):
+@pytest.mark.parametrize("version", ["m", "m+1", "m (new)", "modèle", "a=b/c%41"])
+def test_run_without_usable_scores_clears_its_version(spark, version):
     """Scores made up for the test: the second run of a version has null probabilities only."""
     at = "timestamp_ntz'2020-07-01 00:00:00'"
     scores = spark.sql(
-        f"SELECT 't1' trans_num, 1L run_id, 'm' model_version, 0.5D fraud_prob, {at} scored_at"
-        f" UNION ALL SELECT 't1', 2L, 'm', CAST(NULL AS DOUBLE), {at}"
+        f"SELECT 't1' trans_num, 1L run_id, '{version}' model_version, 0.5D fraud_prob, {at} scored_at"
+        f" UNION ALL SELECT 't1', 2L, '{version}', CAST(NULL AS DOUBLE), {at}"
         f" UNION ALL SELECT 't1', 1L, 'other', 0.5D, {at}"
     )
     labels = spark.sql("SELECT 't1' trans_num, 0 is_fraud, 1L row_id")
     path = tempfile.mkdtemp(prefix="pub-") + "/predictions"
     assert warehouse.replace_model_version(spark, path, scores, labels, "other", 1) == 1
-    assert warehouse.replace_model_version(spark, path, scores, labels, "m", 1) == 1
-    assert warehouse.replace_model_version(spark, path, scores, labels, "m", 2) == 0
+    assert warehouse.replace_model_version(spark, path, scores, labels, version, 1) == 1
+    assert warehouse.replace_model_version(spark, path, scores, labels, version, 2) == 0
     assert [r.model_version for r in spark.read.parquet(path).collect()] == ["other"]
 
 

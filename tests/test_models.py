@@ -11,10 +11,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from fraudlens.functions import lookups as L
+from fraudlens.ml import boosting
+from fraudlens.ml import train as TR
 from fraudlens.ml import trees as T
 from fraudlens.ml.smote import smote
 from fraudlens.operators import metrics as M
-from fraudlens.plans import evaluation, modeling, models
+from fraudlens.plans import evaluation, modeling, models, publish
+from fraudlens.sources import warehouse
 
 
 @pytest.fixture(scope="module")
@@ -30,11 +33,69 @@ def test_comparison_has_one_winner_and_beats_prevalence(spark, sf001, trained):
     rate = test.filter("is_fraud = 1").count() / test.count()
     for r in comp:
         assert r["pr_auc"] > 5 * rate, r["model"]
+    assert min(r["roc_auc"] for r in comp[1:]) >= 0.85
 
 
-def test_logistic_refit_is_repeatable(spark, sf001, trained):
-    from fraudlens.ml import train as TR
+def test_boosted_trees_meet_their_laws(spark, sf001, trained):
+    scores = models.train_boosted_trees(spark, sf001)
+    found = M.average_precision(scores).first()
+    assert found["average_precision"] > 10 * found["prevalence"]
+    assert M.roc_auc(scores).first()["roc_auc"] >= 0.85
+
+
+def test_boosting_does_not_depend_on_partitions(spark, trained, tmp_path):
+    train = trained.matrix.filter("is_test = 0")
+    p = boosting.BoostingParams(trees=2, depth=3, block=2)
+    a, b = (boosting.fit_boosted(train.repartition(n), 15, str(tmp_path / str(n)), p) for n in (2, 7))
+    assert a[1] == b[1]
+    for x, y in zip(a[0].trees, b[0].trees):
+        assert (x.feature == y.feature).all() and (x.threshold == y.threshold).all() and (x.value == y.value).all()
+        assert len(set(x.feature[x.feature >= 0])) <= 12
+
+
+def test_prefix_rule():
+    assert boosting.kept_trees([0.1, 0.3, 0.2, 0.2, 0.9], 2) == 2
+    assert boosting.kept_trees([0.1, 0.3, 0.2, 0.9], 2) == 4
+    assert boosting.kept_trees([0.0, 0.0], 20) == 1
+
+
+def test_missing_transactions_are_scored_with_saved_models_only(spark, sf001, trained, monkeypatch):
+    scores = {r.trans_num: r.ml_fraud_prob for r in models.score_transactions(spark, sf001).collect()}
+    before = publish.replace_model_version(spark, sf001).collect()
+
+    def never(*args, **kwargs):
+        raise AssertionError("nothing may be trained")
+
+    monkeypatch.setattr(models, "trained", never)
+    monkeypatch.setattr(TR, "train_all", never)
+    found = []
+    for _ in range(2):
+        rows = models.score_missing_transactions(spark, sf001, model_root=trained.root).collect()
+        found.append(sorted(rows))
+        table = warehouse.read_predictions(spark, publish.predictions_table(spark, sf001))
+        assert table.select("trans_num").distinct().count() == len(scores)
+        n = table.count()
+        assert table.select("prediction_id").distinct().count() == n
+        assert table.select("model_version", "trans_num").distinct().count() == n
+        assert table.where(F.col("model_version") == models.BACKFILL_VERSION).count() == len(rows)
+    assert found[0] == found[1] and found[0]
+    assert all(abs(r.ml_fraud_prob - scores[r.trans_num]) < 1e-6 for r in found[0])
+    assert {r.trans_num for r in found[0]}.isdisjoint(r.trans_num for r in before)
+    assert sorted(publish.replace_model_version(spark, sf001).collect()) == sorted(before)
+
+
+def test_exports_for_the_dashboard(spark, sf001, trained, tmp_path):
+    for _ in range(2):
+        rows = models.export_model_results_to(spark, sf001, str(tmp_path))
+        assert {r.file_name: r.row_count for r in rows.collect()} == {
+            "ml_model_comparison": 3, "ml_threshold_curve": 178, "ml_shap_importance": 15,
+        }
+    shares = spark.read.option("header", True).csv(str(tmp_path / "ml_shap_importance")).selectExpr("double(mean_abs_shap) s").collect()
+    values = [r.s for r in shares]
+    assert sum(values) == pytest.approx(1.0) and values == sorted(values, reverse=True)
+
 
+def test_logistic_refit_is_repeatable(spark, sf001, trained):
     train = trained.matrix.filter("is_test = 0")
     lr, scaler = TR.fit_logistic(train, trained.params)
     test = TR.standardize(trained.matrix.filter("is_test = 1"), *scaler)
@@ -136,7 +197,7 @@ def test_score_transactions_laws_and_reload(spark, sf001, trained):
     ).count()
     assert bad <= s.filter(F.abs(F.col("ml_fraud_prob") - 0.5) < 1e-6).count()
     test = s.filter("is_test_set = 1").select("is_fraud", F.col("ml_fraud_prob").alias("fraud_prob"))
-    assert M.average_precision(test).collect()[0]["average_precision"] > 0
+    assert M.average_precision(test).collect()[0]["average_precision"] > 10 * test.agg(F.avg("is_fraud")).first()[0]
 
 
 def test_stream_scores_equal_batch_scores(spark, sf001, trained):
@@ -159,7 +220,8 @@ def test_model_card_describes_the_published_winner(spark, sf001, trained):
     split = {r["split"]: r for r in modeling.chronological_split(spark, sf001).collect()}
     assert (card["train_rows"], card["test_rows"]) == (split["train"]["rows"], split["test"]["rows"])
     assert card["test_period"] == f"{split['test']['first_time']:%Y-%m-%d} to {split['test']['last_time']:%Y-%m-%d}"
-    saved = spark.read.json(f"{trained.root}/card_{card['model_name']}").collect()[0]
+    folder = publish.predictions_table(spark, sf001).rsplit("/", 1)[0]
+    saved = spark.read.json(f"{folder}/card_{card['model_name']}").collect()[0]
     assert saved["model_name"] == card["model_name"] and saved["test_rows"] == card["test_rows"]
 
 
