@@ -14,8 +14,7 @@ task; the classes of all words are a table that is joined to the texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -49,75 +48,97 @@ def ending(word: bytes) -> int:
     return xxhash.xxh32_intdigest(word[-3:]) % ENDINGS
 
 
-@dataclass
-class Lexicon:
-    """The most frequent words: hash to clustering unit, and hash to count and class."""
+class Lookup:
+    """Values of some words, found by their hashes."""
 
-    units: dict[int, int] = field(default_factory=dict)
-    counts: dict[int, int] = field(default_factory=dict)
-    classes: dict[int, int] = field(default_factory=dict)
+    def __init__(self, words: Sequence[int], **values: Sequence[int]):
+        order = np.argsort(np.asarray(words, np.int64), kind="stable")
+        self.words = np.asarray(words, np.int64)[order]
+        self.values = {name: np.asarray(v, np.int64)[order] for name, v in values.items()}
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each code's place in the tables, and whether it is in them."""
+        if not len(self.words):
+            return np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
+        at = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
+        return at, self.words[at] == codes
 
 
 class Words(dict):
-    """Numbers the words a task meets; columns hold each one's hash, unit, known count and known class."""
+    """Numbers the words a task meets; ``rows`` has each one's hash and ending."""
 
-    def __init__(self, lexicon: Lexicon):
-        self.lexicon = lexicon
-        self.rows: list[tuple[int, int, int, int]] = []
+    def __init__(self):
+        self.rows: list[tuple[int, int]] = []
 
     def __missing__(self, word: bytes) -> int:
         code = xxhash.xxh64_intdigest(word)
-        code -= (code >> 63) << 64
-        known = self.lexicon
-        unit = known.units.get(code, OWN_WORDS + ending(word))
-        self.rows.append((code, unit, known.counts.get(code, 0), known.classes.get(code, -1)))
+        self.rows.append((code - ((code >> 63) << 64), ending(word)))
         self[word] = number = len(self.rows) - 1
         return number
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
-    def table(self) -> np.ndarray:
-        return np.array(self.rows, np.int64).reshape(-1, 4)
+def coded_texts(docs: DataFrame) -> DataFrame:
+    """Split every text once: ``codes`` has its tokens' hashes and ``ends`` their endings, 8 and 2 bytes each."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = Words()
+        for batch in batches:
+            if len(seen) > REMEMBERED:
+                seen = Words()
+            own = [tokens(t) for t in batch.pop("text")]
+            numbers = [np.fromiter(map(seen.__getitem__, words), np.int64, len(words)) for words in own]
+            codes, ends = np.array(seen.rows, np.int64).reshape(-1, 2).T
+            yield batch.assign(codes=[codes[n].tobytes() for n in numbers], ends=[ends[n].astype(np.int16).tobytes() for n in numbers])
 
+    rest = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != "text"]
+    return docs.mapInPandas(run, ", ".join([*rest, "codes binary", "ends binary"]))
 
-def _blocks(batches: Iterator[pd.DataFrame], lexicon: Lexicon) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word numbers of many texts in a row, each ended by its end token, with the table of the words."""
-    words, held, size = Words(lexicon), [], 0
+
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes and endings of the tokens of many texts in a row, each ended by its end token."""
+    codes, ends, size = [], [], 0
     for batch in batches:
-        for text in batch["text"]:
-            held.append(words.numbers(tokens(text)))
-            size += len(held[-1])
-            if size > BLOCK_TOKENS or len(words) > REMEMBERED:
-                yield np.concatenate(held), words.table()
-                words, held, size = Words(lexicon), [], 0
-    if held:
-        yield np.concatenate(held), words.table()
+        for code, end in zip(batch["codes"], batch["ends"]):
+            codes.append(code)
+            ends.append(end)
+            size += len(end) // 2
+            if size > BLOCK_TOKENS:
+                yield np.frombuffer(b"".join(codes), np.int64), np.frombuffer(b"".join(ends), np.int16)
+                codes, ends, size = [], [], 0
+    if codes:
+        yield np.frombuffer(b"".join(codes), np.int64), np.frombuffer(b"".join(ends), np.int16)
+
+
+def units_of(codes: np.ndarray, ends: np.ndarray, own: Lookup) -> np.ndarray:
+    """The clustering unit of each token: a frequent word's own, or that of its ending."""
+    at, known = own.find(codes)
+    return np.where(known, own.values["unit"][at], OWN_WORDS + ends) if len(own.words) else OWN_WORDS + ends.astype(np.int64)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word`` (hash) and count ``n`` of every distinct token."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for numbers, table in _blocks(batches, Lexicon()):
-            yield pd.DataFrame({"word": table[:, 0], "n": np.bincount(numbers)})
+        for codes, _ in _blocks(batches):
+            word, n = np.unique(codes, return_counts=True)
+            yield pd.DataFrame({"word": word, "n": n})
 
-    counted = texts.select("text").mapInPandas(run, "word bigint, n bigint")
+    counted = texts.select("codes", "ends").mapInPandas(run, "word bigint, n bigint")
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def unit_pairs(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+def unit_pairs(texts: DataFrame, own: Lookup) -> DataFrame:
     """How often unit ``b`` follows unit ``a``; the first word of a text follows an end token."""
     size = OWN_WORDS + ENDINGS
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for numbers, table in _blocks(batches, lexicon):
-            units = table[numbers, 1]
+        for codes, ends in _blocks(batches):
+            units = units_of(codes, ends, own)
             # The last token of a block is an end token, as is the one before every text.
             pair, n = np.unique(np.roll(units, 1) * size + units, return_counts=True)
             yield pd.DataFrame({"a": pair // size, "b": pair % size, "n": n})
 
-    pairs = texts.select("text").mapInPandas(run, "a int, b int, n bigint")
+    pairs = texts.select("codes", "ends").mapInPandas(run, "a int, b int, n bigint")
     return pairs.groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
@@ -160,21 +181,22 @@ def exchange(table: np.ndarray, classes: np.ndarray, movers: np.ndarray) -> np.n
     return np.where(movers & table.any(axis=1), best, classes)
 
 
-def word_contexts(texts: DataFrame, lexicon: Lexicon, classes: np.ndarray) -> DataFrame:
+def word_contexts(texts: DataFrame, frequent: Lookup, classes: np.ndarray) -> DataFrame:
     """Partial counts ``n`` of the classes before and after (``cell``) every word that is no unit of its own."""
     width = 2 * CLASSES
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for numbers, table in _blocks(batches, lexicon):
-            units = table[numbers, 1]
+        for codes, ends in _blocks(batches):
+            units = units_of(codes, ends, frequent)
             chain, own = classes[units], units >= OWN_WORDS
+            words, numbers = np.unique(codes[own], return_inverse=True)
             before, after = np.roll(chain, 1)[own], np.roll(chain, -1)[own]
             # Blocks end with an end token, as does the text before every first word.
-            cells = np.concatenate((numbers[own] * width + before, numbers[own] * width + CLASSES + after))
+            cells = np.concatenate((numbers * width + before, numbers * width + CLASSES + after))
             cells, n = np.unique(cells, return_counts=True)
-            yield pd.DataFrame({"word": table[cells // width, 0], "cell": cells % width, "n": n})
+            yield pd.DataFrame({"word": words[cells // width], "cell": cells % width, "n": n})
 
-    return texts.select("text").mapInPandas(run, "word bigint, cell int, n int")
+    return texts.select("codes", "ends").mapInPandas(run, "word bigint, cell int, n int")
 
 
 def choose_classes(found: DataFrame, gain: np.ndarray) -> DataFrame:
@@ -201,47 +223,42 @@ def choose_classes(found: DataFrame, gain: np.ndarray) -> DataFrame:
     return found.repartition("word").sortWithinPartitions("word").mapInPandas(run, "word bigint, n bigint, class int")
 
 
-def train(texts: DataFrame) -> tuple[Lexicon, np.ndarray, DataFrame]:
-    """The frequent words, the classes of the units, and ``word, n, class`` of all words."""
+def train(texts: DataFrame) -> tuple[Lookup, Lookup, np.ndarray, DataFrame]:
+    """The units and the known counts and classes of frequent words, the units' classes, and ``word, n, class`` of all words."""
     own = word_counts(texts).orderBy(F.desc("n"), "word").limit(OWN_WORDS).toPandas()
-    lexicon = Lexicon({w: i for i, w in enumerate(own["word"].tolist())})
-    pairs = saved(unit_pairs(texts, lexicon), "unit-pairs")
+    frequent = Lookup(own["word"], unit=np.arange(len(own)))
+    pairs = saved(unit_pairs(texts, frequent), "unit-pairs")
     classes = np.arange(OWN_WORDS + ENDINGS) % CLASSES
     for i in range(ROUNDS):
         # Half of the units move at a time, so neighbours do not swap places for ever.
         classes = exchange(contexts(pairs, classes), classes, np.arange(len(classes)) % 2 == i % 2)
     gain = gains(transitions(contexts(pairs, classes), classes))
-    others = choose_classes(word_contexts(texts, lexicon, classes), gain)
+    others = choose_classes(word_contexts(texts, frequent, classes), gain)
     settled = own.assign(**{"class": classes[: len(own)]})
     rows = texts.sparkSession.createDataFrame(settled.values.tolist(), others.schema)
     words = saved(others.union(rows), "word-classes")
     top = words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
-    lexicon.counts = dict(zip(top["word"].tolist(), top["n"].tolist()))
-    lexicon.classes = dict(zip(top["word"].tolist(), top["class"].tolist()))
-    return lexicon, classes, words
+    return frequent, Lookup(top["word"], count=top["n"], kind=top["class"]), classes, words
 
 
-def class_chains(docs: DataFrame, lexicon: Lexicon, classes: np.ndarray, words: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``n_tokens, n_known, logs`` (of the word counts) and ``chain``, a byte for each token's class.
+def class_chains(coded: DataFrame, frequent: Lookup, common: Lookup, classes: np.ndarray, words: DataFrame) -> DataFrame:
+    """Replace ``codes`` and ``ends`` by ``n_tokens, n_known, logs`` (of the word counts) and ``chain``, a byte for each token's class.
 
     Words that no training text has take the class of their ending.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = Words(lexicon)
         for batch in batches:
-            if len(seen) > REMEMBERED:
-                seen = Words(lexicon)
-            numbers = [seen.numbers(tokens(t)) for t in batch["text"]]
-            table = seen.table()
             rows = []
-            for own in numbers:
-                code, unit, count, kind = table[own].T
-                known = count > 0
-                chain = np.where(known, kind, classes[unit] + OPEN).astype(np.uint8)
-                rows.append((len(own), int(known.sum()), np.log10(count[known] + 1.0).sum(), chain.tobytes(), code[~known]))
+            for code, end in zip(batch.pop("codes"), batch.pop("ends")):
+                code, end = np.frombuffer(code, np.int64), np.frombuffer(end, np.int16)
+                at, known = common.find(code)
+                chain = (classes[units_of(code, end, frequent)] + OPEN).astype(np.uint8)
+                chain[known] = common.values["kind"][at[known]] if known.any() else 0
+                counts = common.values["count"][at[known]] if known.any() else np.zeros(0)
+                rows.append((len(code), int(known.sum()), np.log10(counts + 1.0).sum(), chain.tobytes(), code[~known]))
             out = pd.DataFrame(rows, columns=["n_tokens", "common", "common_log", "chain", "rare"])
-            yield pd.concat([batch.drop(columns="text"), out], axis=1)
+            yield pd.concat([batch, out], axis=1)
 
     @F.pandas_udf("binary")
     def filled(chains: pd.Series, looked_up: pd.Series) -> pd.Series:
@@ -254,18 +271,19 @@ def class_chains(docs: DataFrame, lexicon: Lexicon, classes: np.ndarray, words:
             whole.append((chain % OPEN).tobytes())
         return pd.Series(whole, dtype=object)
 
-    rest = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != "text"]
+    kept = [f for f in coded.schema.fields if f.name not in ("codes", "ends")]
+    rest = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept]
     more = "n_tokens bigint, common bigint, common_log double, chain binary, rare array<bigint>"
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), *docs.columns)
-    coded = saved(numbered.mapInPandas(run, ", ".join(["row bigint", *rest, more])), "coded-texts")
-    found = coded.select("row", F.posexplode("rare").alias("at", "word")).join(words, "word")
+    numbered = coded.select(F.monotonically_increasing_id().alias("row"), *coded.columns)
+    partly = saved(numbered.mapInPandas(run, ", ".join(["row bigint", *rest, more])), "common-classes")
+    found = partly.select("row", F.posexplode("rare").alias("at", "word")).join(words, "word")
     rare = found.groupBy("row").agg(
         F.count(F.lit(1)).alias("rare_known"),
         F.sum(F.log10(F.col("n") + 1)).alias("rare_log"),
         F.collect_list(F.col("at").cast("bigint") * CLASSES + F.col("class")).alias("looked_up"),
     )
-    return coded.drop("rare").join(rare, "row", "left").select(
-        *[c for c in docs.columns if c != "text"],
+    return partly.drop("rare").join(rare, "row", "left").select(
+        *[f.name for f in kept],
         "n_tokens",
         (F.col("common") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         (F.col("common_log") + F.coalesce("rare_log", F.lit(0.0))).alias("logs"),
@@ -328,6 +346,7 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataF
     """
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == held_out
     folded = docs.select("doc_id", F.coalesce(fold, F.lit(False)).alias("held_out"), "text")
-    lexicon, classes, words = train(folded.where("not held_out"))
-    chains = saved(class_chains(folded, lexicon, classes, words), "class-chains")
+    coded = saved(coded_texts(folded), "coded-texts")
+    frequent, common, classes, words = train(coded.where("not held_out"))
+    chains = saved(class_chains(coded, frequent, common, classes, words), "class-chains")
     return score(chains, chains.where("not held_out"), words)
