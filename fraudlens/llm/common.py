@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,10 +30,27 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     Cuts the lineage: a lost executor costs no more than the tasks it ran.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# What a Python worker process remembers from one task to the next, for one operator at a time.
+_remembered: dict[str, object] = {}
+
+
+def remembered(name: str, make: Callable[[], object]) -> object:
+    """The worker's object of this name. It takes the place of what other operators left in memory."""
+    if name not in _remembered:
+        forget()
+        _remembered[name] = make()
+    return _remembered[name]
+
+
+def forget() -> None:
+    """Free what earlier tasks of this worker process left in memory."""
+    _remembered.clear()
+
+
 # Hash order is cut into this many ranges, so the table of range totals has a fixed size.
 HASH_RANGES = 4096
 

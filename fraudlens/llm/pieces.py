@@ -23,6 +23,8 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from fraudlens.llm.common import remembered
+
 SPACE = "▁"
 UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Characters of texts encoded at a time, characters of new words indexed at a time, and encoded words remembered.
@@ -255,15 +257,9 @@ class Encoder:
         return [np.frombuffer(b"".join(map(known.__getitem__, units)), np.int32) for units in split]
 
 
-_encoders: dict[str, Encoder] = {}
-
-
 def encoder_for(vocabulary: Vocabulary) -> Encoder:
     """The worker process's encoder, which remembers words from one task to the next."""
-    if vocabulary.name not in _encoders:
-        _encoders.clear()
-        _encoders[vocabulary.name] = Encoder(vocabulary)
-    return _encoders[vocabulary.name]
+    return remembered(f"encoder {vocabulary.name}", lambda: Encoder(vocabulary))
 
 
 def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:

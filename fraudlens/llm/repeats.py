@@ -21,11 +21,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.llm.common import saved
+from fraudlens.llm.common import forget, saved
 
 _STEP = 0x9E3779B97F4A7C15
 _POSITION = np.uint64((1 << 31) - 1)
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+# Powers that a worker process keeps; longer texts get their own.
+_KEPT_POWERS = 1 << 18
+_powers: list[np.ndarray] = []
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -56,23 +58,31 @@ def units_of(data: np.ndarray, word: bool) -> np.ndarray:
     return stretch_hashes(prefix_sums(data), *word_bounds(data)) if word else data
 
 
+def _power_tables(n: int) -> list[np.ndarray]:
+    """The first ``n`` powers, at least, of the hash's base and of its inverse."""
+    if n <= _KEPT_POWERS and _powers:
+        return _powers
+    tables = []
+    for base in (_STEP, pow(_STEP, -1, 1 << 64)):
+        steps = np.full(max(n, _KEPT_POWERS), base, np.uint64)
+        steps[0] = 1
+        tables.append(np.cumprod(steps, dtype=np.uint64))
+    if n <= _KEPT_POWERS:
+        _powers.extend(tables)
+    return tables
+
+
 def prefix_sums(units: np.ndarray) -> np.ndarray:
     """Running polynomial hash, from which the hash of any stretch follows."""
     n = len(units)
-    if len(_powers[0]) <= n:
-        size = 2 * n + 1024
-        for i, base in enumerate((_STEP, pow(_STEP, -1, 1 << 64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.cumprod(steps, dtype=np.uint64)
     values = _BYTES[units] if units.dtype == np.uint8 else units
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(values * _powers[0][:n], out=sums[1:])
+    np.cumsum(values * _power_tables(n + 1)[0][:n], out=sums[1:])
     return sums
 
 
 def stretch_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return _mix((sums[ends] - sums[starts]) * _powers[1][starts])
+    return _mix((sums[ends] - sums[starts]) * _power_tables(len(sums))[1][starts])
 
 
 def _sliding_min(keys: np.ndarray, width: int) -> np.ndarray:
@@ -107,6 +117,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def _gathered(batches: Iterator[pd.DataFrame], word: bool, window: int) -> Iterator[pd.DataFrame]:
     """Anchor, document and first window start of every run, some 100,000 at a time."""
+    forget()
     names, parts, rows = ["anchor", "key", "first"], [], 0
     for batch in batches:
         for key, text in zip(batch["key"].tolist(), batch["text"]):

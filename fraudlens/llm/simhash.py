@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.llm.common import saved
+from fraudlens.llm.common import forget, saved
 
 BITS = 64
 SEED = 42
@@ -42,6 +42,7 @@ def fingerprint_of(text: Column, shingle: int = 3) -> Column:
 
     @F.pandas_udf("bigint")
     def run(texts: pd.Series) -> pd.Series:
+        forget()
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype=np.int64)
 
     return run(text)
@@ -108,7 +109,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 def one_per_group(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """Of each group the document with the smallest ``doc_id``; all columns as they were."""
-    printed = docs.select(F.struct("*").alias("doc"), "doc_id", fingerprint_of(F.col("text"), shingle).alias("print"))
-    prints = saved(printed.select("doc_id", "print"), "fingerprints")
-    first = printed.join(group_fingerprints(prints), "print").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    # Saved with the documents, so that every text is read and hashed once.
+    printed = saved(docs.select(F.struct("*").alias("doc"), fingerprint_of(F.col("text"), shingle).alias("print")), "printed-documents")
+    printed = printed.select("doc", F.col("doc.doc_id").alias("doc_id"), "print")
+    first = printed.join(group_fingerprints(printed.select("doc_id", "print")), "print").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     return first.dropDuplicates(["label"]).select("doc.*")

@@ -67,7 +67,7 @@ def _packed(vectors: DataFrame, purpose: str, parts: int) -> DataFrame:
 
 
 def _unpack(row) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(row.ids, np.int64), np.frombuffer(row.data, row.kind).reshape(-1, row.width)
+    return np.frombuffer(row.ids, np.int64), np.frombuffer(row.data, row.kind).reshape(-1 if row.width else len(row.ids) // 8, row.width)
 
 
 def _fit(data: np.ndarray, width: int) -> np.ndarray:
