@@ -212,6 +212,22 @@ def test_coordinate_pruning_loses_nothing():
     assert {(q, i) for q, i in zip(*np.nonzero(scores >= floor[:, None])) if q != i} <= {(q, i) for q, _, i in hits.tolist()}
 
 
+def test_empty_vectors_take_part(spark):
+    """An empty vector has product 0 with all others."""
+    rows = [(0, []), (1, [1.0, 0.5]), (2, [-1.0]), (3, None), (4, [])]
+    vectors = top_products.scaled_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    found = top_products.top_products(vectors, top_products.F.lit(True)).orderBy("query_id", "rank").collect()
+    scores = {r.query_id: [] for r in found}
+    for r in found:
+        scores[r.query_id].append((r.vec_id, r.score))
+    assert scores == {
+        0: [(1, 0), (2, 0), (4, 0)],
+        1: [(0, 0), (4, 0), (2, -1024 * 1024)],
+        2: [(0, 0), (4, 0), (1, -1024 * 1024)],
+        4: [(0, 0), (1, 0), (2, 0)],
+    }
+
+
 def test_class_model(docs, texts):
     tokens = {i: [*t.encode().lower().split(), b"\n"] for i, t in texts.items()}
     held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in tokens}
