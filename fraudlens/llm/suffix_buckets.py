@@ -1,10 +1,12 @@
-"""Remove long byte strings that occur more than once, by counting hashed windows.
-
-Runs of windows are dealt into buckets by a short gram, their anchor. Runs of
-equal content are settled by a hash of that content. Each window of the other
-shared buckets is hashed from the text as two halves, and windows whose two
-hashes occur more than once are repeated. No suffixes are sorted. A run alone
-in its bucket is unique and drops out. Only bytes of shared buckets are moved.
+"""Remove long byte strings that occur more than once, by refining buckets of suffixes.
+
+Passages that may hold a repeated string are dealt by a short gram, their
+anchor, so equal strings meet in one task. There all suffixes are put into
+buckets by their first eight bytes. Each round splits the buckets by the
+identifiers of the buckets found further on in the text, so that strings in one
+bucket agree on up to twice the length; the new identifiers serve the next
+round. A suffix alone in its bucket is unique and takes no further part. Equal
+passages are judged once for all their copies.
 """
 
 from __future__ import annotations
@@ -20,6 +22,86 @@ from pyspark.sql import functions as F
 from fraudlens.llm import repeats
 
 LENGTH = 400
+# Passages refined together in one task; each is shorter than two strings.
+TASK_PASSAGES = 4_000
+# An anchor found in more different passages than this is split further, by the first half of each string.
+CROWDED = 4_000
+
+
+def _split(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the keys that occur more than once, and the number of each one's bucket."""
+    order = np.argsort(keys)
+    change = np.diff(keys[order]) != 0
+    alone = np.concatenate(([True], change)) & np.concatenate((change, [True]))
+    bucket = np.concatenate(([0], np.cumsum(change)))
+    return order[~alone], bucket[~alone]
+
+
+def repeated_starts(passages: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Passage number and offset of every string of ``length`` bytes that also starts elsewhere, in order."""
+    nowhere = np.zeros(0, np.int64)
+    sizes = np.array([len(p) for p in passages], np.int64)
+    # A byte behind each passage belongs to no bucket, so no string runs on into the next one.
+    firsts = np.cumsum(sizes + 1) - sizes - 1
+    text = np.frombuffer(b"\0".join(passages) + b"\0", np.uint8)
+    depth = min(8, length)
+    grams = np.zeros(max(0, len(text) - depth), np.uint64)
+    for i in range(depth):
+        grams = grams << np.uint64(8) | text[i : i + len(grams)]
+    room = np.repeat(firsts + sizes, sizes + 1) - np.arange(len(text))
+    fits = np.flatnonzero(room[: len(grams)] >= depth)
+    if not len(fits):
+        return nowhere, nowhere
+    found, bucket = _split(grams[fits])
+    found = fits[found]
+    buckets = np.full(len(text) + length, -1, np.int64)
+    while depth < length and len(found):
+        buckets[found] = bucket
+        step = min(depth, length - depth)
+        later = buckets[found + step]
+        both = later >= 0
+        buckets[found] = -1
+        found, keys = found[both], bucket[both] * len(text) + later[both]
+        if len(found):
+            again, bucket = _split(keys)
+            found = found[again]
+        depth += step
+    found = np.sort(found)
+    row = np.searchsorted(firsts, found, "right") - 1
+    return row, found - firsts[row]
+
+
+def _refined_spans(leads: DataFrame, length: int) -> DataFrame:
+    """``key, start, end``: stretches of repeated strings in passages that occur once as a whole."""
+    tasks = max(1, -(-leads.count() // TASK_PASSAGES))
+
+    def refine(frame: pd.DataFrame) -> pd.DataFrame:
+        row, offset = repeated_starts(frame["units"].tolist(), length)
+        # Strings that start next to each other make one stretch.
+        opens = np.ones(len(row), bool)
+        opens[1:] = (np.diff(row) != 0) | (np.diff(offset) != 1)
+        closes = np.append(opens[1:], True)[: len(row)]
+        row, low, high = row[opens], offset[opens], offset[closes]
+        first = frame["first"].to_numpy()[row]
+        spans = pd.DataFrame({"key": frame["key"].to_numpy()[row], "start": first + low, "end": first + high + length})
+        return spans[frame["n"].to_numpy()[row] == 1].astype({"start": np.int32, "end": np.int32})
+
+    dealt = leads.select(F.pmod("anchor", F.lit(tasks)).alias("task"), "key", "first", "n", "units")
+    return dealt.groupBy("task").applyInPandas(refine, "key bigint, start int, end int")
+
+
+def _crowded_spans(leads: DataFrame, length: int) -> DataFrame:
+    """As ``_refined_spans``, for anchors with too many passages for one task.
+
+    Buckets are made by Spark: strings are dealt by the identifiers of their
+    halves, so that not even a very common gram gathers its passages in one task.
+    """
+    shared = repeats.saved(repeats.shared_blocks(leads, False, length), "shared-buckets")
+    windows = repeats.window_ids(shared, False, length)
+    again = windows.groupBy("front", "back").agg(F.count(F.lit(1)).alias("m")).where("m > 1").select("front", "back")
+    again = repeats.saved(again, "equal-suffixes")
+    single = repeats.window_ids(shared.where("n = 1"), False, length).join(again, ["front", "back"])
+    return single.select("key", "start", (F.col("start") + length).alias("end"))
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -29,15 +111,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     settled = runs.select("anchor", "content", "key", "first", "last").join(
         table.where("n > 1").select("anchor", "content"), ["anchor", "content"]
     )
-    whole = settled.select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-    leads = repeats.saved(repeats.contested_leads(table), "suffix-buckets")
-    shared = repeats.saved(repeats.shared_blocks(leads, False, length), "shared-buckets")
-    windows = repeats.window_ids(shared, False, length)
-    again = windows.groupBy("front", "back").agg(F.count(F.lit(1)).alias("m")).where("m > 1").select("front", "back")
-    again = repeats.saved(again, "equal-suffixes")
-    # Runs with n > 1 are settled; they were only needed to meet the others.
-    single = repeats.window_ids(shared.where("n = 1"), False, length).join(again, ["front", "back"])
-    return whole.union(single.select("key", "start", (F.col("start") + length).alias("end")))
+    spans = settled.select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    # Passages with n > 1 are settled; they only take part to meet the others.
+    leads = repeats.contested_leads(table)
+    spans = spans.union(_refined_spans(leads.where(F.col("choices") <= CROWDED), length))
+    crowded = leads.where(F.col("choices") > CROWDED)
+    return spans if crowded.isEmpty() else spans.union(_crowded_spans(crowded, length))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

@@ -59,7 +59,10 @@ def none(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_repeated_strings(docs, texts):
+@pytest.mark.parametrize("most", [4_000, 1])
+def test_repeated_strings(docs, texts, monkeypatch, most):
+    monkeypatch.setattr(suffix_buckets, "CROWDED", most)
+    monkeypatch.setattr(suffix_buckets, "TASK_PASSAGES", 10)
     data = {i: t.encode() for i, t in texts.items()}
     seen = Counter(t[i : i + 400] for t in data.values() for i in range(len(t) - 399))
     for row in suffix_buckets.remove_repeats(docs).collect():
@@ -74,6 +77,19 @@ def test_repeated_strings(docs, texts):
     assert 22 in left and 26 not in left
 
 
+@pytest.mark.parametrize("length", [5, 8, 13, 100])
+def test_bucket_refinement(length):
+    rng = random.Random(length)
+    shared = bytes(rng.choices(b"\0ab", k=250))
+    passages = [bytes(rng.choices(b"\0ab", k=rng.randint(0, 60))) + shared[i * 9 :] for i in range(12)]
+    passages += [b"", b"a", b"\0" * 130, bytes(rng.choices(range(256), k=300))]
+    places = [(row, i) for row, p in enumerate(passages) for i in range(len(p) - length + 1)]
+    seen = Counter(passages[row][i : i + length] for row, i in places)
+    row, offset = suffix_buckets.repeated_starts(passages, length)
+    assert list(zip(row.tolist(), offset.tolist())) == [(r, i) for r, i in places if seen[passages[r][i : i + length]] > 1]
+    assert suffix_buckets.repeated_starts([b"", b"ab"], length)[0].size == 0
+
+
 @pytest.mark.parametrize("most", [10_000, 1])
 def test_earlier_passages(docs, texts, monkeypatch, most):
     monkeypatch.setattr(fm_index, "MAX_CONTENTS", most)
