@@ -1,10 +1,9 @@
 """Classifier metrics over any ``(label, score)`` table, as aggregations.
 
 Every metric is one grouped aggregate over the scored rows followed by work
-on a small table: four counts for the confusion matrix, one row per distinct
-score for the curves (scores carry six decimals, so at most 1,000,001 rows
-per model), one row per threshold for the sweep. The scored rows are never
-sorted or collected.
+on a smaller table: four counts for the confusion matrix, one row per distinct
+score for the curves, ordered within ranges of scores, one row per threshold for
+the sweep. The scored rows are never collected.
 
 All functions take optional ``groups`` columns (for example
 ``["model_version"]``) and then return one result per group, so several
@@ -99,30 +98,58 @@ def classification_report(counts: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
+# Score ranges per unit of log odds. Models crowd their scores near 0 and 1, where log odds spread them out.
+RANGES_PER_UNIT = 256
+# Log odds of doubles below 1 end before 37; smaller scores than the matching odds share the lowest range.
+LAST_RANGE = 40 * RANGES_PER_UNIT
+
+
+def score_range(score: Column) -> Column:
+    """Order-preserving range number of a score; null and negative scores are in the lowest one."""
+    place = F.floor(F.log(score / (1.0 - score)) * RANGES_PER_UNIT).cast("int")
+    inside = F.greatest(F.lit(-LAST_RANGE), place)
+    return F.when(score >= 1.0, F.lit(LAST_RANGE)).when(score > 0.0, inside).otherwise(F.lit(-LAST_RANGE))
+
+
 def score_points(df: DataFrame, label: str = POS, score: str = SCORE, groups: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct score, with cumulative counts and the group's totals.
 
     ``alerts``/``tp`` count rows scored at or above the point; ``neg_below``
     counts negatives strictly below it; ``rows``/``positives`` are group totals.
+    Totals per score range are summed up first, and scores are then ordered
+    within their range only, so many tasks share the scores of one model.
     """
     per = df.groupBy(*_g(groups), F.col(score).alias("threshold")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("pos")
     )
-    # One row per distinct six-decimal score and group: a bounded table.
+    per = per.withColumn("__range", score_range(F.col("threshold")))
     part = Window.partitionBy(*_g(groups))
-    down = part.orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    up_before = part.orderBy(F.asc("threshold")).rowsBetween(Window.unboundedPreceding, -1)
-    return per.select(
+    higher = part.orderBy(F.desc("__range")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = per.groupBy(*_g(groups), "__range").agg(F.sum("n").alias("n"), F.sum("pos").alias("pos"))
+    ranges = totals.select(
+        *[F.col(g).alias(f"__{g}") for g in groups],
+        F.col("__range").alias("__at"),
+        F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("__n"),
+        F.coalesce(F.sum("pos").over(higher), F.lit(0)).alias("__pos"),
+        F.sum("n").over(part).alias("rows"),
+        F.sum("pos").over(part).alias("positives"),
+    )
+    same = F.col("__range") == F.col("__at")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"__{g}"))
+    down = Window.partitionBy(*_g(groups), "__range").orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    points = per.join(ranges, same).select(
         *groups,
         "threshold",
         "n",
         "pos",
-        F.sum("n").over(down).alias("alerts"),
-        F.sum("pos").over(down).alias("tp"),
-        F.coalesce(F.sum(F.col("n") - F.col("pos")).over(up_before), F.lit(0)).alias("neg_below"),
-        F.sum("n").over(part).alias("rows"),
-        F.sum("pos").over(part).alias("positives"),
+        (F.col("__n") + F.sum("n").over(down)).alias("alerts"),
+        (F.col("__pos") + F.sum("pos").over(down)).alias("tp"),
+        "rows",
+        "positives",
     )
+    negatives_above = F.col("alerts") - F.col("tp")
+    return points.withColumn("neg_below", F.col("rows") - F.col("positives") - negatives_above)
 
 
 def pr_curve(df: DataFrame, label: str = POS, score: str = SCORE, groups: Sequence[str] = ()) -> DataFrame:

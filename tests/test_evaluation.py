@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +38,32 @@ def test_average_precision_and_roc_worked_example(spark):
     assert M.roc_auc(df).collect()[0]["roc_auc"] == pytest.approx(0.75)
 
 
+def test_curves_of_unrounded_scores(spark):
+    """Ties, scores at and outside the ends, and a group without a name, against comparing all pairs."""
+    rng = random.Random(11)
+    ends = [0.0, 1.0, 1e-300, 1e-9, 1 - 1e-16, -0.5, 1.5, 0.5]
+    rows = [(g, int(rng.random() < 0.3), rng.choice([rng.random() ** 9, rng.choice(ends)])) for g in ("a", None) for _ in range(400)]
+    df = spark.createDataFrame(rows, "model string, is_fraud int, fraud_prob double")
+    ap = {r.model: r.average_precision for r in M.average_precision(df, groups=["model"]).collect()}
+    auc = {r.model: r.roc_auc for r in M.roc_auc(df, groups=["model"]).collect()}
+    for model in ("a", None):
+        hits = [p for g, y, p in rows if g == model and y]
+        misses = [p for g, y, p in rows if g == model and not y]
+        wins = sum((h > m) + 0.5 * (h == m) for h in hits for m in misses)
+        assert auc[model] == pytest.approx(wins / len(hits) / len(misses), abs=1e-12)
+        precision = [sum(x >= h for x in hits) / sum(x >= h for x in hits + misses) for h in hits]
+        assert ap[model] == pytest.approx(sum(precision) / len(hits), abs=1e-12)
+
+
+def test_scores_spread_over_ranges(spark):
+    """Near 0, where a fraud model puts most rows, no range holds many of the scores."""
+    scores = spark.range(20_000).select(F.pow((F.col("id") + 1) / 20_001.0, F.lit(6.0)).alias("p"))
+    ranges = scores.groupBy(M.score_range(F.col("p")).alias("range")).agg(F.count("p").alias("n"), F.min("p").alias("low"), F.max("p").alias("high"))
+    found = ranges.orderBy("range").collect()
+    assert max(r.n for r in found) < 100
+    assert all(a.high < b.low for a, b in zip(found, found[1:]))
+
+
 def test_published_confusion_counts_give_published_rates(spark):
     counts = spark.createDataFrame([(254908, 2889, 55, 1483)], "tn long, fp long, fn long, tp long")
     r = M.prf(counts).collect()[0]
