@@ -1,11 +1,10 @@
 """Daily transaction, fraud and loss totals maintained from the transaction stream.
 
-Each micro-batch finds its new kept rows (first record per ``trans_num``, not
-seen by an earlier batch, as in the ingest), adds their per-day counts to the
-previous totals and writes a new totals snapshot under ``batch_id=<id>``. A
-late row simply adds to its event day's totals. The key index and the
-snapshots are the job's state; both are keyed by batch id, so a replayed batch
-rewrites exactly what it wrote before.
+Each micro-batch brings its new kept rows (first record per ``trans_num``, not
+seen by an earlier batch, as in the ingest). Their per-day counts are added to
+the previous totals, and a new totals snapshot is written under
+``batch_id=<id>``. A late row simply adds to its event day's totals. Snapshots
+are keyed by batch id, so a replayed batch rewrites exactly what it wrote before.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions import lookups as L
 from fraudlens.functions.expr import np_round
 from fraudlens.session import join_path
-from fraudlens.streaming.ingest import new_kept_rows, raw_stream, write_batch
+from fraudlens.streaming.ingest import first_records, raw_stream, write_batch
 
 TOTAL_COLUMNS = ["event_date", "total_transactions", "fraud_count", "fraud_loss_cad"]
 
@@ -53,13 +52,10 @@ def add_totals(prev: DataFrame | None, deltas: DataFrame) -> DataFrame:
 
 
 def daily_batch_fn(spark: SparkSession, state: str):
-    keys = join_path(state, "keys")
     totals = join_path(state, "totals")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = new_kept_rows(spark, batch, keys, batch_id).select("trans_num", "trans_date_trans_time", "is_fraud", "amt")
-        write_batch(rows.select("trans_num"), keys, batch_id)
-        snapshot = add_totals(_latest_snapshot(spark, totals, batch_id), daily_deltas(rows))
+        snapshot = add_totals(_latest_snapshot(spark, totals, batch_id), daily_deltas(batch))
         write_batch(snapshot, totals, batch_id)
 
     return process
@@ -75,8 +71,9 @@ def run_daily(
 ) -> None:
     """Process everything available under ``source`` now, then stop (restartable)."""
     q = (
-        raw_stream(spark, source, max_files_per_trigger, options)
-        .writeStream.foreachBatch(daily_batch_fn(spark, state))
+        first_records(raw_stream(spark, source, max_files_per_trigger, options), ["trans_date_trans_time", "is_fraud", "amt"])
+        .writeStream.outputMode("update")
+        .foreachBatch(daily_batch_fn(spark, state))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

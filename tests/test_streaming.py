@@ -57,6 +57,37 @@ def test_ingest_with_restarts_equals_batch_prepare(spark, odd):
     assert got.select(*cols).exceptAll(want).count() == 0
 
 
+def test_first_records_over_batches_and_a_replay(spark):
+    """Re-sent records, a lower row number that comes late, rows without a key, and a batch run again after a crash."""
+    root = tempfile.mkdtemp(prefix="first-")
+    src, sink, ckpt = (os.path.join(root, name) for name in ("src", "sink", "ckpt"))
+    batches = [[("a", 2), ("a", 1), ("a", 1), (None, 3)], [("a", 0), ("b", 5), ("b", 4), (None, 6)], [("b", 7), ("a", 8), ("c", 9)]]
+
+    def run():
+        stream = spark.readStream.schema("trans_num string, row_id bigint").parquet(src)
+        query = (
+            ingest.first_records(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda batch, number: ingest.write_batch(batch, sink, number))
+            .option("checkpointLocation", ckpt)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+        return sorted((r.row_id, r.trans_num) for r in spark.read.parquet(sink).collect())
+
+    for rows in batches:
+        spark.createDataFrame(rows, "trans_num string, row_id bigint").coalesce(1).write.mode("append").parquet(src)
+        found = run()
+    assert found == [(1, "a"), (3, None), (4, "b"), (9, "c")]
+    # Without its commit mark, the last batch counts as unfinished.
+    commits = os.path.join(ckpt, "commits")
+    last = max(name for name in os.listdir(commits) if name.isdigit())
+    os.remove(os.path.join(commits, last))
+    os.remove(os.path.join(commits, f".{last}.crc"))
+    assert run() == found
+
+
 def test_daily_counts_with_restarts_match_sql(spark, sf001):
     paths = stage_files(spark, sf001, 5)
     src = tempfile.mkdtemp(prefix="src-")
