@@ -7,7 +7,7 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from fraudlens.functions import lookups as L
@@ -53,6 +53,21 @@ def test_boosting_does_not_depend_on_partitions(spark, trained, tmp_path):
         assert len(set(x.feature[x.feature >= 0])) <= 12
 
 
+def test_a_tree_takes_one_job_a_level(spark, tmp_path):
+    rows = [(str(i), int(i % 5 > 0), int(i * 7 % 11 < 3), [float(i % 17), float(i * 7 % 11), float(i % 3)]) for i in range(2000)]
+    train = spark.createDataFrame(rows, "trans_num string, is_fit int, is_fraud int, x array<double>")
+    train = train.withColumn("features", array_to_vector("x"))
+    jobs = []
+    for trees in (2, 4):
+        group = f"trees-{trees}"
+        spark.sparkContext.setJobGroup(group, "boosting")
+        p = boosting.BoostingParams(trees=trees, depth=2, feature_share=1.0)
+        boosting.fit_boosted(train, 3, str(tmp_path / group), p)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] - jobs[0] == 2 * 2
+
+
 def test_prefix_rule():
     assert boosting.kept_trees([0.1, 0.3, 0.2, 0.2, 0.9], 2) == 2
     assert boosting.kept_trees([0.1, 0.3, 0.2, 0.9], 2) == 4
