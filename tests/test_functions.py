@@ -69,6 +69,22 @@ def test_outlier_bounds(spark):
     assert [r[0] for r in flags] == [0, 0, 0, 1]
 
 
+def test_written_card_stats_spare_moving_the_transactions(spark, tmp_path):
+    rows = spark.range(20_000).select((F.col("id") % 5).cast("string").alias("cc_num_masked"), (F.col("id") * 1.5).alias("amount_cad"))
+    rows.write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    FE.card_amount_stats(rows).coalesce(1).write.parquet(str(tmp_path / "stats"))
+    stats = spark.read.parquet(str(tmp_path / "stats"))
+    key, before = "spark.sql.autoBroadcastJoinThreshold", spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set(key, "20000")
+    try:
+        out = FE.add_amount_zscore(rows, stats=stats)
+        assert "Exchange hashpartitioning" not in out._jdf.queryExecution().executedPlan().toString()
+        assert out.exceptAll(FE.add_amount_zscore(rows)).count() == 0
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_zscore_cases(spark):
     rows = [("a", 10.0), ("a", 20.0), ("a", 30.0), ("b", 5.0), ("c", 7.0), ("c", 7.0)]
     df = spark.createDataFrame(rows, "cc_num_masked string, amount_cad double")
