@@ -68,6 +68,17 @@ def test_a_tree_takes_one_job_a_level(spark, tmp_path):
     assert jobs[1] - jobs[0] == 2 * 2
 
 
+def test_forest_levels_start_where_the_last_one_ended(trained):
+    assert trained.forest().getCacheNodeIds()
+
+
+def test_balanced_weights_are_counted_once(spark):
+    rows = spark.createDataFrame([(1,), (0,), (0,), (0,)], "is_fraud int")
+    weighted = rows.withColumn("w", TR.balanced_weight(rows))
+    assert "subquery" not in weighted._jdf.queryExecution().toString().lower()
+    assert sorted(r["w"] for r in weighted.collect()) == [4 / 6, 4 / 6, 4 / 6, 2.0]
+
+
 def test_prefix_rule():
     assert boosting.kept_trees([0.1, 0.3, 0.2, 0.2, 0.9], 2) == 2
     assert boosting.kept_trees([0.1, 0.3, 0.2, 0.9], 2) == 4
