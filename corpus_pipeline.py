@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from fraudlens.llm import mixing, pieces, quality, simhash, suffix_buckets
 from fraudlens.llm.common import read_table, saved
 
+# Fifty words of common length are fewer bytes than the strings that are cut first.
+PASSAGE_WORDS = 50
+
 
 def _recounted(docs: DataFrame) -> DataFrame:
     """Documents whose texts were cut, with ``n_chars`` brought up to date if they have it."""
@@ -31,8 +34,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long strings that occur more than once."""
-    return _recounted(suffix_buckets.without_repeats(docs))
+    """Cut long strings that occur more than once, then passages of ``PASSAGE_WORDS`` words that still do."""
+    strings_cut = saved(suffix_buckets.without_repeats(docs), "long-strings-cut")
+    return _recounted(suffix_buckets.without_repeats(strings_cut, PASSAGE_WORDS, word=True))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

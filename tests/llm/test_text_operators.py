@@ -14,6 +14,7 @@ import pytest
 import sentencepiece
 import xxhash
 
+import corpus_pipeline
 from fraudlens.llm import (
     class_model,
     fm_index,
@@ -77,6 +78,24 @@ def test_repeated_strings(docs, texts, monkeypatch, most):
     assert 22 in left and 26 not in left
 
 
+@pytest.mark.parametrize("most", [4_000, 1])
+def test_pipeline_cuts_repeated_passages_of_fifty_words(spark, monkeypatch, most):
+    monkeypatch.setattr(suffix_buckets, "CROWDED", most)
+    # Made-up words; the passages are shorter than the byte strings that are cut.
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    passage, short = words("p", 55), words("s", 49)
+    assert len(passage) < suffix_buckets.LENGTH
+    texts = [f"{words('a', 60)} {passage}\n{words('b', 9)} é", f"{words('c', 30)} {short} {passage}", f"{short} {words('d', 70)}", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_strings(spark, docs, "").collect()}
+    assert left == {0: f"{words('a', 60)} {words('b', 9)} é", 1: f"{words('c', 30)} {short} ", 2: texts[2], 3: None}
+
+
+def test_texts_are_cut_once(docs):
+    plan = suffix_buckets.without_repeats(docs)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("length", [5, 8, 13, 100])
 def test_bucket_refinement(length):
     rng = random.Random(length)
