@@ -72,6 +72,17 @@ def test_forest_levels_start_where_the_last_one_ended(trained):
     assert trained.forest().getCacheNodeIds()
 
 
+def test_forest_rows_are_dealt_evenly_to_all_cores(spark):
+    def sizes(rows):
+        return sorted(rows.rdd.glom().map(len).collect())
+
+    cores = spark.sparkContext.defaultParallelism
+    found = sizes(TR.evenly(spark.range(0, 41_000, 1, 1)))
+    assert len(found) == cores and sum(found) == 41_000
+    assert found[-1] - found[0] <= 2
+    assert sizes(TR.evenly(spark.range(0, 1000, 1, 2))) == [500, 500]
+
+
 def test_balanced_weights_are_counted_once(spark):
     rows = spark.createDataFrame([(1,), (0,), (0,), (0,)], "is_fraud int")
     weighted = rows.withColumn("w", TR.balanced_weight(rows))
