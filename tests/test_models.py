@@ -121,6 +121,17 @@ def test_missing_transactions_are_scored_with_saved_models_only(spark, sf001, tr
     assert sorted(publish.replace_model_version(spark, sf001).collect()) == sorted(before)
 
 
+@pytest.mark.parametrize("query", [models.contribution_summary])
+def test_explanations_train_the_boosted_trees_only(spark, sf001, monkeypatch, query):
+    def never(*args, **kwargs):
+        raise AssertionError("no other model is needed")
+
+    monkeypatch.setattr(models, "trained", never)
+    for step in ("train_all", "fit_logistic", "fit_forest"):
+        monkeypatch.setattr(TR, step, never)
+    assert query(spark, sf001).count() > 0
+
+
 def test_exports_for_the_dashboard(spark, sf001, trained, tmp_path):
     for _ in range(2):
         rows = models.export_model_results_to(spark, sf001, str(tmp_path))
