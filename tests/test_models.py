@@ -121,7 +121,9 @@ def test_missing_transactions_are_scored_with_saved_models_only(spark, sf001, tr
     assert sorted(publish.replace_model_version(spark, sf001).collect()) == sorted(before)
 
 
-@pytest.mark.parametrize("query", [models.contribution_summary, models.explain_top_risk, models.feature_importance, models.tree_contributions])
+@pytest.mark.parametrize("query", [
+    models.contribution_summary, models.explain_top_risk, models.export_model_results, models.feature_importance, models.tree_contributions,
+])
 def test_explanations_train_the_boosted_trees_only(spark, sf001, monkeypatch, query):
     def never(*args, **kwargs):
         raise AssertionError("no other model is needed")
